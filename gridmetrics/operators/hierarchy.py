@@ -99,11 +99,11 @@ def credit_units(
             )
         )
     if crew_col is not None:
-        crews = orgs.where(F.col("level") == crew_level).select(F.col("org_id").alias("_crew"))
+        crews = orgs.where(F.col("level") == crew_level).select(F.col("org_id").alias("_crew_unit"))
         parts.append(
-            facts.join(tree_lookup(orgs, crews), F.col(crew_col) == F.col("_crew"), "inner")
-            .withColumn(out, F.col("_crew"))
-            .drop("_crew")
+            facts.join(tree_lookup(orgs, crews), F.col(crew_col) == F.col("_crew_unit"), "inner")
+            .withColumn(out, F.col("_crew_unit"))
+            .drop("_crew_unit")
         )
     result = parts[0]
     for p in parts[1:]:

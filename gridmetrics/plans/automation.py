@@ -829,3 +829,94 @@ allv AS (SELECT terminal_id, a, z, online FROM iv
 SELECT terminal_id, make_timestamp(a) AS start_at, make_timestamp(z) AS end_at, online, (z - a) / 3600000000.0 AS hours
 FROM allv
 """
+
+_AREA_JOIN = """JOIN (VALUES (1), (2), (3)) a(area_code)
+     ON a.area_code = 1 OR (a.area_code = 2 AND f.area = '0') OR (a.area_code = 3 AND f.area = '1')"""
+_MONTH_SPINE = """SELECT u.org_id, a.area_code, strftime(CAST(m.range AS DATE), '%Y%m') AS period_key
+    FROM org_units u CROSS JOIN (VALUES (1), (2), (3)) a(area_code)
+    CROSS JOIN range(DATE '2024-01-01', DATE '2025-01-01', INTERVAL 1 MONTH) m"""
+_IN_2024 = "BETWEEN DATE '2024-01-01' AND DATE '2024-12-31'"
+
+
+def _device_counts(name: str, facts: str, select: str, by_period: bool = True) -> str:
+    g = "f.period_key, " if by_period else ""
+    return f"""
+{name}_u AS {S.credited(facts, 'org_id', levels='3, 4, 5', crew_col='crew_id')},
+{name} AS (SELECT {g}f.unit_id AS org_id, a.area_code, {select} FROM {name}_u f {_AREA_JOIN} GROUP BY ALL)"""
+
+
+def _rate_sql(a: str, b: str) -> str:
+    return f"CASE WHEN {b} = 0 THEN 100.0 ELSE 100.0 * {a} / {b} END"
+
+
+OPERATIONS_SCORECARD_SQL = f"""
+WITH RECURSIVE {S.CLOSURE},
+ctl_f AS (SELECT {S.month_key('ts')} AS period_key, org_id, crew_id, area, is_success
+          FROM ({CONTROL_OUTCOMES_SQL}) x WHERE {S.local_date('ts')} {_IN_2024}),
+sig_f AS (SELECT {S.month_key('x.change_ts')} AS period_key, d.org_id, d.crew_id, d.area, x.matched
+          FROM ({SIGNAL_SOE_MATCH_PER_CHANGE_SQL}) x JOIN field_devices d ON x.breaker_id = d.device_id
+          WHERE {S.local_date('x.change_ts')} {_IN_2024}),
+auto_f AS (SELECT {S.month_key('ts')} AS period_key, org_id, crew_id, area, outcome
+           FROM ({AUTOMATION_EVENTS_SQL}) x WHERE {S.local_date('ts')} {_IN_2024}),
+av_f AS (SELECT x.*, d.org_id, d.crew_id, d.area FROM ({TERMINAL_AVAILABILITY_SQL}) x
+         JOIN field_devices d ON x.terminal_id = d.device_id),
+term_f AS (SELECT * FROM field_devices WHERE device_type = 'terminal'),
+{_device_counts('ctl', 'ctl_f', 'count(*) AS commands, count(*) FILTER (WHERE is_success) AS successes')},
+{_device_counts('sig', 'sig_f', 'count(*) AS changes, count(*) FILTER (WHERE matched) AS matched')},
+{_device_counts('aut', 'auto_f', "count(*) FILTER (WHERE outcome = 'started') AS started, count(*) FILTER (WHERE outcome = 'succeeded') AS succeeded")},
+{_device_counts('av', 'av_f', 'count(*) AS n_rows, sum(online_pct) AS pct_sum, sum(online_hours) AS on_sum, sum(expected_hours) AS exp_sum, count(*) FILTER (WHERE longest_offline_hours <= 72) AS good')},
+{_device_counts('reg', 'term_f', 'count(*) AS registered', by_period=False)},
+j AS (SELECT s.period_key, s.org_id, s.area_code,
+             COALESCE(commands, 0) AS commands, COALESCE(successes, 0) AS successes,
+             COALESCE(changes, 0) AS changes, COALESCE(matched, 0) AS matched,
+             COALESCE(started, 0) AS started, COALESCE(succeeded, 0) AS succeeded,
+             COALESCE(n_rows, 0) AS n_rows, COALESCE(pct_sum, 0) AS pct_sum, COALESCE(on_sum, 0) AS on_sum,
+             COALESCE(exp_sum, 0) AS exp_sum, COALESCE(good, 0) AS good, COALESCE(registered, 0) AS registered
+      FROM ({_MONTH_SPINE}) s
+      LEFT JOIN ctl USING (period_key, org_id, area_code) LEFT JOIN sig USING (period_key, org_id, area_code)
+      LEFT JOIN aut USING (period_key, org_id, area_code) LEFT JOIN av USING (period_key, org_id, area_code)
+      LEFT JOIN reg USING (org_id, area_code)),
+k AS (SELECT *, CASE WHEN n_rows = 0 OR pct_sum / n_rows = 0 THEN 100.0 ELSE pct_sum / n_rows END AS mean_online_pct FROM j),
+sc AS (SELECT *, 0.25 * {_rate_sql('successes', 'commands')} AS control_score,
+              0.2 * {_rate_sql('matched', 'changes')} AS signal_score,
+              0.3 * {_rate_sql('succeeded', 'started')} AS automation_score,
+              CASE WHEN mean_online_pct >= 95 THEN 25.0
+                   ELSE 12.5 * ((CASE WHEN exp_sum = 0 THEN 0 ELSE on_sum / exp_sum END)
+                                + (CASE WHEN registered = 0 THEN 0 ELSE good / registered END)) END AS availability_score
+       FROM k)
+SELECT period_key, org_id, area_code, commands, successes, commands - successes AS failures, changes, matched,
+       started, succeeded, mean_online_pct, control_score, signal_score, automation_score, availability_score,
+       control_score + signal_score + automation_score + availability_score AS total_score
+FROM sc
+"""
+
+ROLLOUT_SCORECARD_SQL = f"""
+WITH RECURSIVE {S.CLOSURE},
+cov_f AS (SELECT * FROM ({FEEDER_COVERAGE_SQL}) x),
+c5_f AS (SELECT l.*, c.parent_id AS crew_parent FROM feeder_lines l LEFT JOIN org_units c ON l.crew_id = c.org_id
+         WHERE l.line_class = 5),
+fault_f AS (SELECT {S.month_key('ts')} AS period_key, org_id, crew_id, area FROM ({LINE_FAULTS_SQL}) x
+            WHERE {S.local_date('ts')} {_IN_2024}),
+start_f AS (SELECT {S.month_key('ts')} AS period_key, org_id, crew_id, area FROM ({AUTOMATION_EVENTS_SQL}) x
+            WHERE outcome = 'started' AND {S.local_date('ts')} {_IN_2024}),
+{_device_counts('cov', 'cov_f', 'count(*) AS feeders, count(*) FILTER (WHERE covered) AS covered, count(*) FILTER (WHERE configured = 1) AS configured', by_period=False)},
+c5_u AS {S.credited('c5_f', 'crew_parent', levels='3, 4, 5')},
+c5 AS (SELECT f.unit_id AS org_id, a.area_code, count(*) AS class5_lines FROM c5_u f {_AREA_JOIN} GROUP BY ALL),
+{_device_counts('flt', 'fault_f', 'count(*) AS faults')},
+{_device_counts('sta', 'start_f', 'count(*) AS started')},
+j AS (SELECT s.period_key, s.org_id, s.area_code, COALESCE(feeders, 0) AS feeders, COALESCE(covered, 0) AS covered,
+             COALESCE(configured, 0) AS configured, COALESCE(class5_lines, 0) AS class5_lines,
+             COALESCE(faults, 0) AS faults, COALESCE(started, 0) AS started
+      FROM ({_MONTH_SPINE}) s
+      LEFT JOIN cov USING (org_id, area_code) LEFT JOIN c5 USING (org_id, area_code)
+      LEFT JOIN flt USING (period_key, org_id, area_code) LEFT JOIN sta USING (period_key, org_id, area_code)),
+r AS (SELECT *, {_rate_sql('covered', 'class5_lines')} AS coverage_rate FROM j),
+b AS (SELECT r.*, CASE WHEN area_code = 1
+                   THEN 0.4 * (SELECT 0.25 * x.coverage_rate FROM r x WHERE x.period_key = r.period_key AND x.org_id = r.org_id AND x.area_code = 3)
+                      + 0.6 * (SELECT 0.25 * x.coverage_rate FROM r x WHERE x.period_key = r.period_key AND x.org_id = r.org_id AND x.area_code = 2)
+                   ELSE 0.25 * coverage_rate END AS coverage_score
+      FROM r)
+SELECT period_key, org_id, area_code, feeders, covered, configured, class5_lines, faults, started, coverage_rate,
+       coverage_score, 30 + coverage_score + 0.2 * {_rate_sql('configured', 'covered')} + 0.25 * {_rate_sql('started', 'faults')} AS total_score
+FROM b
+"""

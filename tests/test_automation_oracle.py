@@ -23,3 +23,15 @@ CASES = [
 def test_matches_reference_sql(spark, tables, name, job, sql):
     folder, con = tables
     assert_same(job(spark, folder), con, sql)
+
+
+SCORECARDS = [
+    ("operations_scorecard", A.run_operations_scorecard, A.OPERATIONS_SCORECARD_SQL),
+    ("rollout_scorecard", A.run_rollout_scorecard, A.ROLLOUT_SCORECARD_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", SCORECARDS, ids=[c[0] for c in SCORECARDS])
+def test_scorecards_match_reference_sql(spark, tables, name, job, sql):
+    folder, con = tables
+    assert_same(job(spark, folder), con, sql)
