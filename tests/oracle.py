@@ -76,3 +76,16 @@ def assert_same(spark_df, con, sql: str, columns=None):
     for g, w in zip(got, want):
         if not all(_close(x, y) for x, y in zip(g, w)):
             raise AssertionError(f"row differs:\n spark {g}\n   ref {w}\n columns {columns}")
+
+
+def assert_frames_equal(got_df, want_df):
+    """Two Spark results hold the same rows, up to order and float rounding."""
+    columns = want_df.columns
+    got = _rows([r.asDict(recursive=True) for r in got_df.select(*columns).collect()], columns)
+    want = _rows([r.asDict(recursive=True) for r in want_df.collect()], columns)
+    assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
+    got.sort(key=_key)
+    want.sort(key=_key)
+    for g, w in zip(got, want):
+        if not all(_close(x, y) for x, y in zip(g, w)):
+            raise AssertionError(f"row differs:\n got {g}\nwant {w}\n columns {columns}")
