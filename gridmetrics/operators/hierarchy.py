@@ -19,13 +19,34 @@ from gridmetrics.functions.codes import ROOT_ORG
 MAX_BROADCAST_UNITS = 200_000
 
 
+# Per session and tree plan: whether the tree is small enough to broadcast, and its cached closure.
+_TREES: dict = {}
+
+
+def _tree(orgs: DataFrame) -> dict:
+    key = (id(orgs.sparkSession), orgs.semanticHash())
+    info = _TREES.get(key)
+    if info is None:
+        info = {"small": orgs.limit(MAX_BROADCAST_UNITS + 1).count() <= MAX_BROADCAST_UNITS}
+        _TREES[key] = info
+    return info
+
+
 def org_closure(orgs: DataFrame, max_depth: int = 64) -> DataFrame:
     """Every (unit, ancestor) pair, the unit itself at depth 0.
 
     Walks parent_id with a recursive query, so any tree depth is handled; the
     chain stops at a NULL or unknown parent. `max_depth` only guards against
-    cycles in a malformed tree.
+    cycles in a malformed tree. The tree is a small dimension used by most
+    reports, so its closure is computed once per session and kept cached.
     """
+    info = _tree(orgs)
+    if "closure" not in info:
+        info["closure"] = _walk(orgs, max_depth).cache()
+    return info["closure"]
+
+
+def _walk(orgs: DataFrame, max_depth: int) -> DataFrame:
     spark = orgs.sparkSession
     units = orgs.select("org_id", "level", "parent_id")
     return spark.sql(
@@ -50,13 +71,9 @@ def org_closure(orgs: DataFrame, max_depth: int = 64) -> DataFrame:
     )
 
 
-def _small(df: DataFrame, limit: int = MAX_BROADCAST_UNITS) -> bool:
-    return df.limit(limit + 1).count() <= limit
-
-
 def tree_lookup(orgs: DataFrame, df: DataFrame) -> DataFrame:
     """Broadcast a tree-sized frame once the tree's size is checked; else leave the join to Spark."""
-    return F.broadcast(df) if _small(orgs) else df
+    return F.broadcast(df) if _tree(orgs)["small"] else df
 
 
 def credit_units(
@@ -76,39 +93,45 @@ def credit_units(
     `levels` (all levels when None); a NULL or unknown unit counts at `root`
     only. With `crew_col`, units of level `crew_level` count the facts whose crew
     column names them instead, and are left out of the ancestor walk.
+
+    Both attributions go through one broadcast join with a tree-sized map of
+    (kind, key) to units, so the facts are read once.
     """
     closure = closure if closure is not None else org_closure(orgs)
-    anc = closure.select(
-        F.col("org_id").alias("_fact_unit"),
-        F.col("ancestor_id").alias("_anc"),
-        F.col("ancestor_level").alias("_anc_level"),
+    if levels is not None:
+        level_ok = F.col("ancestor_level").isin(list(levels))
+    elif crew_col is not None:
+        level_ok = F.col("ancestor_level") != F.lit(crew_level)
+    else:
+        level_ok = F.lit(True)
+    ancestors = closure.where(level_ok).select(
+        F.lit("org").alias("_mkind"), F.col("org_id").alias("_mkey"), F.col("ancestor_id").alias("_munit")
     )
-    parts = []
-    if unit_col is not None:
-        joined = facts.join(tree_lookup(orgs, anc), F.col(unit_col) == F.col("_fact_unit"), "left")
-        if levels is not None:
-            level_ok = F.col("_anc_level").isin(list(levels))
-        elif crew_col is not None:
-            level_ok = F.col("_anc_level") != F.lit(crew_level)
-        else:
-            level_ok = F.lit(True)
-        joined = joined.where(F.col("_fact_unit").isNull() | level_ok)
-        parts.append(
-            joined.withColumn(out, F.coalesce(F.col("_anc"), F.lit(root))).drop(
-                "_fact_unit", "_anc", "_anc_level"
-            )
-        )
+    # one marker row per known unit, so a known unit without counted ancestors is not taken for unknown
+    known = orgs.select(
+        F.lit("org").alias("_mkind"), F.col("org_id").alias("_mkey"), F.lit(None).cast("string").alias("_munit")
+    )
+    unit_map = ancestors.unionByName(known)
+    keys = [F.struct(F.lit("org").alias("kind"), F.col(unit_col).cast("string").alias("key"))] if unit_col else []
     if crew_col is not None:
-        crews = orgs.where(F.col("level") == crew_level).select(F.col("org_id").alias("_crew_unit"))
-        parts.append(
-            facts.join(tree_lookup(orgs, crews), F.col(crew_col) == F.col("_crew_unit"), "inner")
-            .withColumn(out, F.col("_crew_unit"))
-            .drop("_crew_unit")
+        crews = orgs.where(F.col("level") == crew_level).select(
+            F.lit("crew").alias("_mkind"), F.col("org_id").alias("_mkey"), F.col("org_id").alias("_munit")
         )
-    result = parts[0]
-    for p in parts[1:]:
-        result = result.unionByName(p)
-    return result
+        unit_map = unit_map.unionByName(crews)
+        keys.append(F.struct(F.lit("crew").alias("kind"), F.col(crew_col).cast("string").alias("key")))
+    unit_map = unit_map.withColumn("_known", F.lit(True))
+    exploded = facts.withColumn("_k", F.explode(F.array(*keys)))
+    joined = exploded.join(
+        tree_lookup(orgs, unit_map),
+        (F.col("_k.kind") == F.col("_mkind")) & (F.col("_k.key") == F.col("_mkey")),
+        "left",
+    )
+    unit = F.when(F.col("_known").isNull() & (F.col("_k.kind") == "org"), F.lit(root)).otherwise(F.col("_munit"))
+    return (
+        joined.withColumn(out, unit)
+        .where(F.col(out).isNotNull())
+        .drop("_k", "_mkind", "_mkey", "_munit", "_known")
+    )
 
 
 def parent_of(df: DataFrame, orgs: DataFrame, col: str, out: str) -> DataFrame:

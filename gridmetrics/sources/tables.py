@@ -44,9 +44,17 @@ def read_days(
 
 
 def distinct_events(df: DataFrame, key: str | Sequence[str] = "event_id") -> DataFrame:
-    """Collapse exact repeats of an event log: rows that share the key are copies."""
+    """Collapse exact repeats of an event log.
+
+    Rows that share the key are copies, so a whole-row distinct keeps one of
+    each; unlike keeping the first row per key it runs as a hash aggregate,
+    combined map-side, with no sort. The frame must still carry the key.
+    """
     keys = [key] if isinstance(key, str) else list(key)
-    return df.dropDuplicates(keys)
+    missing = [k for k in keys if k not in df.columns]
+    if missing:
+        raise ValueError(f"distinct_events needs the key columns {missing}")
+    return df.distinct()
 
 
 def first_match(*pairs: tuple[Column, Column], default: Column | None = None) -> Column:

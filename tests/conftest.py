@@ -36,7 +36,11 @@ def spark():
     session.stop()
 
 
-@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+# The data sets every reference comparison runs on; GM_TEST_SETS narrows them for a quick run.
+SETS = os.environ.get("GM_TEST_SETS", "sf0.01,odd").split(",")
+
+
+@pytest.fixture(scope="session", params=SETS)
 def tables(request):
     """(folder, DuckDB connection with every table registered as a view)."""
     import duckdb
