@@ -123,6 +123,7 @@ def reliability_daily_run(spark: SparkSession, root: str, store: str, days: Iter
         "feeder_to_date": D.feeder_totals_to_date(stored["feeder_daily"]),
         "org_to_date_province_city": upper,
         "org_to_date_county_crew": lower,
+        "org_feeder_to_date": D.org_feeder_totals_to_date(stored["org_feeder_daily"]),
     }
 
 
