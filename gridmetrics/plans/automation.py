@@ -116,6 +116,11 @@ def feeder_coverage(feeder_lines: DataFrame, devices: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- signal matching
 
 
+def _local_hour_number(ts: Column) -> Column:
+    """Hours since the epoch in local time: one number per local clock hour."""
+    return F.floor((F.unix_micros(ts) + F.lit(8 * HOUR_US)) / F.lit(HOUR_US))
+
+
 def signal_soe_matches(
     events: DataFrame, devices: DataFrame, flagged: bool = False
 ) -> DataFrame:
@@ -155,16 +160,25 @@ def signal_soe_matches(
         local_date("ts").alias("day"),
         F.coalesce(candidates, F.array().cast("array<string>")).alias("_cands"),
     )
+    # Streams are cut into local hours so that one chattering signal spreads over many
+    # tasks; a record also joins the neighbouring hour when it lies within the match
+    # window of it, so every pair closer than the window still meets in one stream.
     stream_changes = changes.select(
-        "signal_id", "day", F.explode("_cands").alias("_key"), F.lit(1).alias("_kind"),
-        F.col("change_ts").alias("ts"), F.col("change_event_id").alias("event_id"),
-    )
+        "signal_id", "day", F.explode("_cands").alias("_key"), _local_hour_number(F.col("change_ts")).alias("_hour"),
+        F.lit(1).alias("_kind"), F.col("change_ts").alias("ts"), F.col("change_event_id").alias("event_id"),
+    )
+    window_us = F.expr(f"INTERVAL {MATCH_WINDOW_US // 1_000_000} SECONDS")
+    record_hours = F.array_distinct(F.array(
+        _local_hour_number(F.col("ts") - window_us),
+        _local_hour_number(F.col("ts")),
+        _local_hour_number(F.col("ts") + window_us),
+    ))
     stream_records = records.select(
         F.col("device_id").alias("signal_id"), local_date("ts").alias("day"), "_key",
-        F.lit(0).alias("_kind"), "ts", "event_id",
+        F.explode(record_hours).alias("_hour"), F.lit(0).alias("_kind"), "ts", "event_id",
     )
     stream = stream_changes.unionByName(stream_records)
-    part = Window.partitionBy("signal_id", "day", "_key")
+    part = Window.partitionBy("signal_id", "day", "_key", "_hour")
     is_rec = F.col("_kind") == 0
     before = part.orderBy("ts", "_kind", "event_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     after = part.orderBy(F.col("ts").desc(), F.col("_kind").asc(), F.col("event_id").desc()).rowsBetween(

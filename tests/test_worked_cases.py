@@ -176,3 +176,22 @@ def test_tokens(spark, message, third, last):
 
     r = spark.createDataFrame([(message,)], "m string").select(token("m", 3).alias("t"), last_token("m").alias("l")).first()
     assert (r.t, r.l) == (third, last)
+
+
+def test_matches_across_an_hour_boundary(spark):
+    # made-up events: pairs straddling 11:00 and 12:00 local, and one record just too far
+    def ev(eid, source, status, ts):
+        msg = "站 线 1号开关 合闸" if source == "signal_change" else "站 线 1号开关 合闸(SOE)"
+        return (eid, DAY, source, None, "SIG1", ts, status, msg)
+
+    rows = [
+        ev(1, "signal_change", 2, local(10, 59)), ev(11, "soe", 1, local(11, 5)),
+        ev(2, "signal_change", 2, local(12, 1)), ev(12, "soe", 1, local(11, 50)),
+        ev(3, "signal_change", 2, local(13, 30)), ev(13, "soe", 1, local(13, 45)),
+    ]
+    events = spark.createDataFrame(rows, DDL["scada_events"])
+    devices = spark.createDataFrame(
+        [("BRK1", "breaker", "b", None, "SIG1", None, "L1", "U1", "C1", "0", "1", None)], DDL["field_devices"]
+    )
+    got = {r.change_event_id: r.soe_event_id for r in A.signal_soe_match_per_change(events, devices).collect()}
+    assert got == {1: 11, 2: 12, 3: None}
