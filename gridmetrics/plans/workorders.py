@@ -11,10 +11,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridmetrics.functions.codes import ROOT_ORG
-from gridmetrics.functions.periods import month_key
+from gridmetrics.functions.periods import month_key, period_key as period_key_of
 from gridmetrics.functions.time import elapsed, local_date, local_hour, utc_hour
 from gridmetrics.operators.hierarchy import credit_units, org_closure, parent_of, tree_lookup
 from gridmetrics.plans import sqlparts as S
+from gridmetrics.sources.sinks import replace_partitions
 from gridmetrics.sources.tables import read_table
 
 # Repair channels: '04' phone, '88' another repair channel.
@@ -37,20 +38,21 @@ def repair_tickets(tickets: DataFrame) -> DataFrame:
     return tickets.where(F.col("source").isin(list(REPAIR_SOURCES)))
 
 
-def _acks(on_day: Column | None = None, in_month: Column | None = None) -> Column:
+def _acks(on_day: Column | None = None, in_period: Column | None = None, grain: str = "month") -> Column:
     def keep(a):
         cond = (a["success"] == 1) & (a["interface"] == ACK_INTERFACE)
         if on_day is not None:
             cond = cond & (local_date(a["acked_at"]) == on_day)
-        if in_month is not None:
-            cond = cond & (month_key(local_date(a["acked_at"])) == in_month)
+        if in_period is not None:
+            cond = cond & (period_key_of(local_date(a["acked_at"]), grain) == in_period)
         return cond
 
     return F.filter("acks", keep)
 
 
-def latest_ack(on_day: Column | None = None, in_month: Column | None = None) -> Column:
-    return F.array_max(F.transform(_acks(on_day, in_month), lambda a: a["acked_at"]))
+def latest_ack(on_day: Column | None = None, in_month: Column | None = None, grain: str = "month") -> Column:
+    """Latest successful service-centre acknowledgement, optionally on a day or within a period."""
+    return F.array_max(F.transform(_acks(on_day, in_month, grain), lambda a: a["acked_at"]))
 
 
 def _steps(code: str, on_day: Column | None = None) -> Column:
@@ -245,12 +247,12 @@ TASK_STATUS = {
 INSPECTION_KINDS = ("inspection_indoor", "inspection_outdoor")
 
 
-def _task_rows(tasks: DataFrame, family: str) -> DataFrame:
+def _task_rows(tasks: DataFrame, family: str, grain: str = "month") -> DataFrame:
     kinds = ["maintenance"] if family == "maintenance" else list(INSPECTION_KINDS)
     pending, progress, done = TASK_STATUS[family]
     s = F.col("status")
     return tasks.where(F.col("kind").isin(kinds) & F.col("scheduled_at").isNotNull()).select(
-        month_key(local_date("scheduled_at")).alias("period_key"),
+        period_key_of(local_date("scheduled_at"), grain).alias("period_key"),
         "crew_id",
         s.isin(list(pending)).alias("is_pending"),
         s.isin(list(progress)).alias("is_progress"),
@@ -281,10 +283,10 @@ def inspection_summary(tasks: DataFrame, orgs: DataFrame) -> DataFrame:
     return task_summary(tasks, orgs, "inspection")
 
 
-def _repair_rows(tickets: DataFrame) -> DataFrame:
+def _repair_rows(tickets: DataFrame, grain: str = "month") -> DataFrame:
     s = F.col("status")
     t = repair_tickets(tickets).where(F.col("registered_at").isNotNull())
-    period = month_key(local_date("registered_at"))
+    period = period_key_of(local_date("registered_at"), grain)
     return t.withColumn("period_key", period).select(
         "period_key",
         "ticket_id",
@@ -297,7 +299,7 @@ def _repair_rows(tickets: DataFrame) -> DataFrame:
         (s.isNotNull() & ~s.isin("01", "12")).alias("is_progress"),
         elapsed("notified_at", "repaired_at", "hour").alias("repair_hours"),
         _over(elapsed("reported_at", "arrived_at"), SUMMARY_ARRIVAL_LIMIT_MIN).alias("late_arrival"),
-        _over(elapsed("registered_at", latest_ack(in_month=F.col("period_key"))), ACK_LIMIT_MIN).alias("late_ack"),
+        _over(elapsed("registered_at", latest_ack(in_month=F.col("period_key"), grain=grain)), ACK_LIMIT_MIN).alias("late_ack"),
     )
 
 
@@ -315,7 +317,9 @@ def repair_summary(tickets: DataFrame) -> DataFrame:
     return rows.groupBy("period_key", "org_id", "channel", "impact").agg(*_repair_aggs())
 
 
-def work_order_report(tickets: DataFrame, tasks: DataFrame, orgs: DataFrame, root: str = ROOT_ORG) -> DataFrame:
+def work_order_report(
+    tickets: DataFrame, tasks: DataFrame, orgs: DataFrame, root: str = ROOT_ORG, grain: str = "month"
+) -> DataFrame:
     """Monthly work-order statistics at crew, county, city and province.
 
     Kind 1 inspections and kind 2 maintenance count at the task's crew and, above
@@ -327,7 +331,7 @@ def work_order_report(tickets: DataFrame, tasks: DataFrame, orgs: DataFrame, roo
     crews = orgs.where(F.col("level") == 8).select(F.col("org_id").alias("_crew"))
     parts = []
     for kind, family in ((1, "inspection"), (2, "maintenance")):
-        rows = parent_of(_task_rows(tasks, family), orgs, "crew_id", "_crew_parent").withColumn("kind", F.lit(kind))
+        rows = parent_of(_task_rows(tasks, family, grain), orgs, "crew_id", "_crew_parent").withColumn("kind", F.lit(kind))
         upper = credit_units(rows, orgs, "_crew_parent", levels=(3, 4, 5), root=root, closure=closure)
         crew = rows.join(tree_lookup(orgs, crews), F.col("crew_id") == F.col("_crew"), "inner").withColumn(
             "unit_id", F.col("_crew")
@@ -338,7 +342,7 @@ def work_order_report(tickets: DataFrame, tasks: DataFrame, orgs: DataFrame, roo
             .withColumn("channel", F.lit(None).cast("int"))
             .withColumn("impact", F.lit(None).cast("string"))
         )
-    repairs = _repair_rows(tickets).withColumn("kind", F.lit(3))
+    repairs = _repair_rows(tickets, grain).withColumn("kind", F.lit(3))
     upper = credit_units(repairs.drop("_live"), orgs, "org_id", levels=(3, 4, 5), root=root, closure=closure)
     crew_rows = (
         repairs.select(
@@ -373,6 +377,35 @@ def work_order_report(tickets: DataFrame, tasks: DataFrame, orgs: DataFrame, roo
     )
 
 
+def publish_work_order_report(
+    spark: SparkSession,
+    tickets: DataFrame,
+    tasks: DataFrame,
+    orgs: DataFrame,
+    target: str,
+    grain: str = "month",
+    run_date: str | None = None,
+) -> list[str]:
+    """Republish the work-order report in a table partitioned by period key.
+
+    With a run date, only the period that ends before it (the trailing window
+    of the grain) is published; without one, every period. The new rows are
+    computed in full before a period's old rows are replaced, and a rerun of a
+    period leaves exactly one copy. Returns the period keys replaced.
+    """
+    report = work_order_report(tickets, tasks, orgs, grain=grain)
+    if run_date is not None:
+        key = spark.range(1).select(
+            period_key_of(F.date_sub(F.lit(run_date).cast("date"), 1), grain).alias("k")
+        ).first()["k"]
+        report = report.where(F.col("period_key") == key)
+        keys = [key]
+    else:
+        keys = [r[0] for r in report.select("period_key").distinct().collect()]
+    replace_partitions(spark, report.withColumn("grain", F.lit(grain)), target, keys, partition_col="period_key")
+    return keys
+
+
 def repair_ticket_detail(tickets, meter_points, outages, transformers, as_of: str = AS_OF) -> DataFrame:
     """One row per repair ticket: ticket columns, timeline, stage, crews, impact and SLA flags.
 

@@ -29,3 +29,21 @@ def test_ticket_detail_has_one_row_per_repair_ticket(spark, tables):
     n = detail.count()
     assert n == detail.select("ticket_id").distinct().count()
     assert n == W.run_ticket_stage(spark, folder).count()
+
+
+def test_republishing_a_period_leaves_one_copy(spark, tables):
+    import tempfile
+
+    from gridmetrics.sources.tables import read_table
+
+    folder, _ = tables
+    target = tempfile.mkdtemp(prefix="gm-wo-", dir="/tmp") + "/report"
+    t, k, o = (read_table(spark, folder, n) for n in ("repair_tickets", "crew_tasks", "org_units"))
+    keys = W.publish_work_order_report(spark, t, k, o, target)
+    first = spark.read.parquet(target).count()
+    assert first == W.work_order_report(t, k, o).count()
+    again = W.publish_work_order_report(spark, t, k, o, target, run_date="2024-07-01")
+    assert again == ["202406"] and "202406" in keys
+    assert spark.read.parquet(target).count() == first
+    weekly = W.work_order_report(t, k, o, grain="week")
+    assert weekly.where("period_key NOT RLIKE '^[0-9]{8}$'").count() == 0
