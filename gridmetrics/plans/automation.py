@@ -679,7 +679,7 @@ def run_automation_report_all_grains(spark: SparkSession, root: str) -> DataFram
     )
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected results as DuckDB SQL
 
 _EVENTS = S.dedup("scada_events")
 

@@ -482,7 +482,7 @@ def run_benchmark_report(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected results as DuckDB SQL
 
 _AREAS = """JOIN (VALUES (1), (2), (3)) a(area_code)
         ON a.area_code = 1 OR (a.area_code = 2 AND f.area = '0') OR (a.area_code = 3 AND f.area IS DISTINCT FROM '0')"""

@@ -141,7 +141,7 @@ def run_reliability_daily_run(spark: SparkSession, root: str) -> DataFrame:
     return out["org_to_date_province_city"].unionByName(out["org_to_date_county_crew"])
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected results as DuckDB SQL
 
 CONFORM_OUTAGE_RECORDS_SQL = f"""
 SELECT event_id, day, scope, transformer_id, line_id, org_id, crew_id, off_at, on_at,

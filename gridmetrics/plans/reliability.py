@@ -484,7 +484,7 @@ def run_org_closure(spark: SparkSession, root: str) -> DataFrame:
     return org_closure(read_table(spark, root, "org_units"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected results as DuckDB SQL
 
 ORG_CLOSURE_SQL = f"""
 WITH RECURSIVE {S.CLOSURE}

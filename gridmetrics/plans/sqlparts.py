@@ -1,4 +1,4 @@
-"""SQL fragments shared by the reference queries that check the reports.
+"""SQL fragments shared by the DuckDB statements of the reports' expected results.
 
 The queries run on DuckDB over the raw tables, registered as views under the
 table names; they state each report's result independently of the Spark plans.

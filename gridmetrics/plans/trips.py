@@ -147,7 +147,7 @@ def run_trip_report(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected results as DuckDB SQL
 
 
 def _trips_sql(distinct: bool) -> str:

@@ -490,7 +490,7 @@ def run_repair_ticket_detail(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected results as DuckDB SQL
 
 _REPAIRS = "(SELECT * FROM repair_tickets WHERE source IN ('04', '88'))"
 _REG_DAY = S.local_date("registered_at")

@@ -36,7 +36,7 @@ def spark():
     session.stop()
 
 
-# The data sets every reference comparison runs on; GM_TEST_SETS narrows them for a quick run.
+# The data sets every expected-result comparison runs on; GM_TEST_SETS narrows them for a quick run.
 SETS = os.environ.get("GM_TEST_SETS", "sf0.01,odd").split(",")
 
 

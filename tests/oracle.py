@@ -1,4 +1,4 @@
-"""Compare a Spark result with the reference SQL's result on DuckDB."""
+"""Compare a Spark result with the result of its expected-result SQL on DuckDB."""
 
 from __future__ import annotations
 
@@ -68,9 +68,9 @@ def assert_same(spark_df, con, sql: str, columns=None):
     cur = con.execute(sql)
     names = [d[0] for d in cur.description]
     missing = [c for c in columns if c not in names]
-    assert not missing, f"reference SQL lacks columns {missing}"
+    assert not missing, f"expected-result SQL lacks columns {missing}"
     want = _rows([dict(zip(names, r)) for r in cur.fetchall()], columns)
-    assert len(got) == len(want), f"row count {len(got)} != reference {len(want)}"
+    assert len(got) == len(want), f"row count {len(got)} != expected {len(want)}"
     got.sort(key=_key)
     want.sort(key=_key)
     for g, w in zip(got, want):

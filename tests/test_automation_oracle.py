@@ -20,7 +20,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, tables, name, job, sql):
+def test_matches_expected_sql(spark, tables, name, job, sql):
     folder, con = tables
     assert_same(job(spark, folder), con, sql)
 
@@ -32,6 +32,6 @@ SCORECARDS = [
 
 
 @pytest.mark.parametrize("name,job,sql", SCORECARDS, ids=[c[0] for c in SCORECARDS])
-def test_scorecards_match_reference_sql(spark, tables, name, job, sql):
+def test_scorecards_match_expected_sql(spark, tables, name, job, sql):
     folder, con = tables
     assert_same(job(spark, folder), con, sql)

@@ -12,7 +12,7 @@ from gridmetrics.sources.tables import read_table
 from tests.oracle import assert_frames_equal, assert_same
 
 
-def test_conform_matches_reference_sql(spark, tables):
+def test_conform_matches_expected_sql(spark, tables):
     folder, con = tables
     assert_same(I.run_conform_outage_records(spark, folder), con, I.CONFORM_OUTAGE_RECORDS_SQL)
 

@@ -22,6 +22,6 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, tables, name, job, sql):
+def test_matches_expected_sql(spark, tables, name, job, sql):
     folder, con = tables
     assert_same(job(spark, folder), con, sql)
