@@ -284,30 +284,33 @@ def curve_measures(load_curves: DataFrame, transformers: DataFrame, orgs: DataFr
     return collected.join(readings, DAY_KEYS, "full")
 
 
-def _daily_spine(transformers, orgs, days, closure):
+def _daily_spine(transformers, orgs, days, closure, n=None):
     spine = dense_spine(orgs, days=days)
-    return fill_onto(spine, in_service_counts(transformers, orgs, closure), KEYS, {"n_transformers": 0})
+    n = n if n is not None else in_service_counts(transformers, orgs, closure)
+    return fill_onto(spine, n, KEYS, {"n_transformers": 0})
 
 
-def collection_rate(load_curves, transformers, orgs, days=REPORT_DAYS) -> DataFrame:
-    closure = org_closure(orgs)
-    m = curve_measures(load_curves, transformers, orgs, days, closure).select(*DAY_KEYS, "collected")
-    out = fill_onto(_daily_spine(transformers, orgs, days, closure), m, DAY_KEYS, {"collected": 0})
-    return _out(
-        out, "day", "unit_id", "area_code", "collected", "n_transformers",
+def curve_indicators(load_curves, transformers, orgs, days=REPORT_DAYS, closure=None, n=None) -> DataFrame:
+    """Collection and completeness per day, unit and area from one scan of the curves."""
+    closure = closure if closure is not None else org_closure(orgs)
+    m = curve_measures(load_curves, transformers, orgs, days, closure)
+    out = fill_onto(_daily_spine(transformers, orgs, days, closure, n), m, DAY_KEYS, {"collected": 0, "readings": 0})
+    out = out.withColumn("expected", (F.col("n_transformers") * F.lit(EXPECTED_READINGS)).cast("bigint"))
+    return out.select(
+        "*",
         _share("collected", "n_transformers").alias("collection_pct"),
+        _share("readings", "expected").alias("completeness_pct"),
     )
 
 
+def collection_rate(load_curves, transformers, orgs, days=REPORT_DAYS) -> DataFrame:
+    out = curve_indicators(load_curves, transformers, orgs, days)
+    return _out(out, "day", "unit_id", "area_code", "collected", "n_transformers", "collection_pct")
+
+
 def curve_completeness(load_curves, transformers, orgs, days=REPORT_DAYS) -> DataFrame:
-    closure = org_closure(orgs)
-    m = curve_measures(load_curves, transformers, orgs, days, closure).select(*DAY_KEYS, "readings")
-    out = fill_onto(_daily_spine(transformers, orgs, days, closure), m, DAY_KEYS, {"readings": 0})
-    out = out.withColumn("expected", (F.col("n_transformers") * F.lit(EXPECTED_READINGS)).cast("bigint"))
-    return _out(
-        out, "day", "unit_id", "area_code", "readings", "expected",
-        _share("readings", "expected").alias("completeness_pct"),
-    )
+    out = curve_indicators(load_curves, transformers, orgs, days)
+    return _out(out, "day", "unit_id", "area_code", "readings", "expected", "completeness_pct")
 
 
 # ---------------------------------------------------------------- daily alarm indicators
@@ -341,11 +344,11 @@ def alarm_measures(alarms: DataFrame, transformers: DataFrame, orgs: DataFrame,
     )
 
 
-def alarm_scores(alarms, transformers, orgs, days=REPORT_DAYS) -> DataFrame:
+def alarm_scores(alarms, transformers, orgs, days=REPORT_DAYS, closure=None, n=None) -> DataFrame:
     """Per day, unit and area: alarm counts, N and the load, balance, voltage and composite scores."""
-    closure = org_closure(orgs)
+    closure = closure if closure is not None else org_closure(orgs)
     m = alarm_measures(alarms, transformers, orgs, days, closure)
-    out = fill_onto(_daily_spine(transformers, orgs, days, closure), m, DAY_KEYS, {f: 0 for f in ALARM_FLAGS})
+    out = fill_onto(_daily_spine(transformers, orgs, days, closure, n), m, DAY_KEYS, {f: 0 for f in ALARM_FLAGS})
     n = "n_transformers"
     has_n = F.col(n) != 0
     load = F.lit(70.0) * _complement(F.col("severe"), n) + F.lit(30.0) * _complement(
@@ -394,24 +397,31 @@ def benchmark_composite(alarms, transformers, orgs, days=REPORT_DAYS) -> DataFra
 
 
 def benchmark_report(transformers, meter_points, feeder_lines, field_devices, load_curves, alarms, orgs, days=REPORT_DAYS) -> DataFrame:
-    """All indicators per day, unit and area, with unit names."""
+    """All indicators per day, unit and area, with unit names.
+
+    N, the curve measures and the alarm measures are each computed once; the
+    curve and alarm tables are each scanned once.
+    """
     keys = ["org_id", "area_code"]
+    closure = org_closure(orgs)
+    n = in_service_counts(transformers, orgs, closure)
     static = (
         capacity_per_customer(transformers, meter_points, orgs)
         .join(mean_supply_radius(feeder_lines, orgs), keys)
         .join(monitoring_coverage(transformers, orgs).drop("n_transformers"), keys)
-        .join(register_consistency(transformers, orgs), keys)
+        .join(register_consistency(transformers, orgs).drop("n_transformers"), keys)
         .join(overhead_network_ratio(field_devices, feeder_lines, orgs), keys)
     )
-    daily = (
-        collection_rate(load_curves, transformers, orgs, days).drop("n_transformers")
-        .join(curve_completeness(load_curves, transformers, orgs, days).drop("n_transformers"), ["day", *keys])
-        .join(
-            _out(alarm_scores(alarms, transformers, orgs, days), "day", "unit_id", "area_code",
-                 *ALARM_FLAGS, "load_score", "balance_score", "voltage_score", "composite"),
-            ["day", *keys],
-        )
+    curves = _out(
+        curve_indicators(load_curves, transformers, orgs, days, closure, n),
+        "day", "unit_id", "area_code", "collected", "collection_pct", "readings", "expected", "completeness_pct",
+    )
+    scores = _out(
+        alarm_scores(alarms, transformers, orgs, days, closure, n),
+        "day", "unit_id", "area_code", "n_transformers", *ALARM_FLAGS,
+        "load_score", "balance_score", "voltage_score", "composite",
     )
+    daily = curves.join(scores, ["day", *keys])
     return unit_names(daily.join(static, keys), orgs, "org_id")
 
 
