@@ -590,6 +590,34 @@ def automation_report(events, devices, feeder_lines, orgs, grains=("month",), sp
     return out
 
 
+def publish_automation_report(
+    spark: SparkSession, events, devices, feeder_lines, orgs, target: str, grain: str = "month",
+    span=SPAN, flagged: bool = False,
+) -> None:
+    """Write the six detail tables and both scorecards of one grain under `target`.
+
+    Every table is partitioned by period key and each period present is
+    replaced as a unit, so rerunning a period leaves one copy.
+    """
+    from gridmetrics.sources.sinks import replace_partitions
+
+    d = automation_details(events, devices, feeder_lines, grain, span, flagged)
+    tables = {
+        "availability": d["availability"].drop("pstart"),
+        "control": _in_span(d["control"], "ts", grain, span),
+        "signals": _in_span(d["signals"], "change_ts", grain, span),
+        "automation": _in_span(d["automation"], "ts", grain, span),
+        "faults": _in_span(d["faults"], "ts", grain, span),
+        "operations": operations_scorecard(events, devices, orgs, grain, span, flagged, d),
+        "rollout": rollout_scorecard(events, devices, feeder_lines, orgs, grain, span, flagged, d),
+    }
+    keys = [r[0] for r in spark.range(1).select(F.explode(_period_list(grain, span)).alias("p"))
+            .select(period_key("p", grain)).collect()]
+    for name, df in tables.items():
+        replace_partitions(spark, df, f"{target}/{name}", keys, partition_col="period_key")
+    d["coverage"].write.mode("overwrite").parquet(f"{target}/coverage")
+
+
 # ---------------------------------------------------------------- jobs over a table folder
 
 

@@ -436,6 +436,17 @@ def repair_ticket_detail(tickets, meter_points, outages, transformers, as_of: st
     return out.fillna({"registered_customers": 0})
 
 
+def publish_ticket_detail(spark: SparkSession, detail: DataFrame, target: str, days=None) -> list:
+    """Publish the ticket detail by local registration day, replacing each given day as a unit
+    (every day present when `days` is None)."""
+    if days is None:
+        days = [r[0] for r in detail.select("registration_day").distinct().collect() if r[0] is not None]
+    wanted = [str(d) for d in days]
+    rows = detail.where(F.col("registration_day").isin([F.lit(d).cast("date") for d in wanted]))
+    replace_partitions(spark, rows, target, wanted, partition_col="registration_day")
+    return wanted
+
+
 # ---------------------------------------------------------------- jobs over a table folder
 
 

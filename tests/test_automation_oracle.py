@@ -35,3 +35,20 @@ SCORECARDS = [
 def test_scorecards_match_expected_sql(spark, tables, name, job, sql):
     folder, con = tables
     assert_same(job(spark, folder), con, sql)
+
+
+def test_publishing_the_automation_job_replaces_periods(spark, tables):
+    import tempfile
+
+    from gridmetrics.sources.tables import read_table
+
+    folder, _ = tables
+    if not folder.endswith("sf0.01"):
+        pytest.skip("one data set is enough for the publishing mechanics")
+    target = tempfile.mkdtemp(prefix="gm-da-", dir="/tmp")
+    ev, dev, fl, orgs = (read_table(spark, folder, n) for n in ("scada_events", "field_devices", "feeder_lines", "org_units"))
+    A.publish_automation_report(spark, ev, dev, fl, orgs, target, grain="quarter")
+    first = spark.read.parquet(f"{target}/operations").count()
+    A.publish_automation_report(spark, ev, dev, fl, orgs, target, grain="quarter")
+    assert spark.read.parquet(f"{target}/operations").count() == first == orgs.count() * 3 * 4
+    assert spark.read.parquet(f"{target}/control").count() == A.run_control_outcomes(spark, folder).count()
