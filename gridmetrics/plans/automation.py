@@ -270,12 +270,46 @@ def link_events(events: DataFrame, devices: DataFrame, flagged: bool = False) ->
     )
 
 
-def _collapse(events: DataFrame, part_cols: list[str]) -> DataFrame:
-    """Keep the first event of each online run and the last of each offline run."""
-    w = Window.partitionBy(*part_cols).orderBy("ts", "event_id")
-    prev, nxt = F.lag("online").over(w), F.lead("online").over(w)
+def _event_struct() -> Column:
+    return F.struct(F.col("ts").alias("ts"), F.col("event_id").alias("event_id"), F.col("online").alias("online"))
+
+
+def _kept_in_windows(inside: DataFrame) -> DataFrame:
+    """Kept events of each (terminal, window) with the instant their state lasts to.
+
+    Keeps the first event of each online run and the last of each offline run;
+    each kept state lasts to the next kept event, the last one to the window end
+    `_E`. The event-level work runs in (terminal, window, local day) chunks, so
+    a terminal holding a large share of all events still spreads over many
+    tasks; only one summary row per chunk crosses chunk borders.
+    """
+    chunk = ["terminal_id", "pstart", "_d"]
+    ev = inside.withColumn("_d", local_date("ts"))
+    w = Window.partitionBy(*chunk).orderBy("ts", "event_id")
+    ev = ev.select("*", F.lag("online").over(w).alias("_prev_in"), F.lead("online").over(w).alias("_next_in"))
+    chunks = ev.groupBy(*chunk).agg(F.min(_event_struct()).alias("_cfirst"), F.max(_event_struct()).alias("_clast"))
+    cw = Window.partitionBy("terminal_id", "pstart").orderBy("_d")
+    borders = chunks.select(
+        *chunk,
+        F.lag("_clast").over(cw)["online"].alias("_prev_chunk"),
+        F.lead("_cfirst").over(cw)["online"].alias("_next_chunk"),
+    )
+    ev = ev.join(borders, chunk, "left")
+    prev = F.coalesce(F.col("_prev_in"), F.col("_prev_chunk"))
+    nxt = F.coalesce(F.col("_next_in"), F.col("_next_chunk"))
     keep = (F.col("online") & (prev.isNull() | ~prev)) | (~F.col("online") & (nxt.isNull() | nxt))
-    return events.withColumn("_keep", keep).where("_keep").drop("_keep")
+    kept = ev.where(keep).select("terminal_id", "pstart", "_d", "_E", "ts", "event_id", "online")
+    kept = kept.withColumn("_next_kept_in", F.lead("ts").over(w))
+    first_kept = kept.groupBy(*chunk).agg(F.min("ts").alias("_first_kept"))
+    following = cw.rowsBetween(1, Window.unboundedFollowing)
+    first_kept = first_kept.select(
+        *chunk, F.first("_first_kept", ignorenulls=True).over(following).alias("_next_chunk_kept")
+    )
+    kept = kept.join(first_kept, chunk, "left")
+    return kept.select(
+        "terminal_id", "pstart", "ts", "event_id", "online",
+        F.coalesce("_next_kept_in", "_next_chunk_kept", "_E").alias("_end"),
+    )
 
 
 def _window_columns(grain: str) -> list[Column]:
@@ -292,24 +326,21 @@ def window_states(links: DataFrame, grain: str, span=SPAN) -> DataFrame:
     first_p = period_start(F.lit(span[0]).cast("date"), grain)
     last_p = period_start(F.lit(span[1]).cast("date"), grain)
     ev = links.select("*", *_window_columns(grain))
-    last_event = F.struct(F.col("ts").alias("ts"), F.col("event_id").alias("event_id"), F.col("online").alias("online"))
-    pre = ev.where(F.col("pstart") < first_p).groupBy("terminal_id").agg(F.max(last_event).alias("_pre"))
-    inside = ev.where((F.col("pstart") >= first_p) & (F.col("pstart") <= last_p))
-    inside = inside.withColumn("_newest", F.max(last_event).over(Window.partitionBy("terminal_id", "pstart")))
-    kept = _collapse(inside, ["terminal_id", "pstart"])
-    w = Window.partitionBy("terminal_id", "pstart").orderBy("ts", "event_id")
+    pre = ev.where(F.col("pstart") < first_p).groupBy("terminal_id").agg(F.max(_event_struct()).alias("_pre"))
+    inside = ev.where((F.col("pstart") >= first_p) & (F.col("pstart") <= last_p)).withColumn(
+        "_E", local_midnight(next_period_start("pstart", grain))
+    )
+    kept = _kept_in_windows(inside)
     start_at = local_midnight("pstart")
-    end_at = local_midnight(next_period_start("pstart", grain))
-    kept = kept.withColumn("_end", F.coalesce(F.lead("ts").over(w), end_at))
     dur = F.unix_micros("_end") - F.unix_micros("ts")
     stats = kept.groupBy("terminal_id", "pstart").agg(
         F.sum(F.when(F.col("online"), dur).otherwise(F.lit(0))).alias("_on_us"),
         F.max(F.when(~F.col("online"), dur)).alias("_off_max_us"),
-        F.min(F.struct(F.col("ts").alias("ts"), F.col("event_id").alias("event_id"), F.col("online").alias("online"))).alias("_first"),
-        F.max("_newest").alias("_newest"),
+        F.min(_event_struct()).alias("_first"),
     )
+    newest = inside.groupBy("terminal_id", "pstart").agg(F.max(_event_struct()).alias("_newest"))
     lead_us = F.unix_micros(F.col("_first.ts")) - F.unix_micros(start_at)
-    stats = stats.select(
+    stats = stats.join(newest, ["terminal_id", "pstart"]).select(
         "terminal_id",
         "pstart",
         (F.col("_on_us") + F.when(~F.col("_first.online"), lead_us).otherwise(F.lit(0))).alias("active_on_us"),
@@ -319,7 +350,7 @@ def window_states(links: DataFrame, grain: str, span=SPAN) -> DataFrame:
         "_newest",
     )
     starts = (
-        inside.groupBy("terminal_id").agg(F.min("pstart").alias("_s"))
+        newest.groupBy("terminal_id").agg(F.min("pstart").alias("_s"))
         .join(pre.select("terminal_id", F.lit(True).alias("_has_pre")), "terminal_id", "full")
         .select("terminal_id", F.when(F.col("_has_pre"), first_p).otherwise(F.col("_s")).alias("_s"))
     )
@@ -387,20 +418,17 @@ def terminal_state_intervals(links: DataFrame, span=SPAN) -> DataFrame:
     """Online and offline intervals tiling the span, per terminal with events in it."""
     start = local_midnight(F.lit(span[0]).cast("date"))
     end = local_midnight(F.date_add(F.lit(span[1]).cast("date"), 1))
-    inside = links.where((F.col("ts") >= start) & (F.col("ts") < end))
-    kept = _collapse(inside, ["terminal_id"])
-    w = Window.partitionBy("terminal_id").orderBy("ts", "event_id")
-    kept = kept.select(
-        "terminal_id",
-        F.col("ts").alias("start_at"),
-        F.coalesce(F.lead("ts").over(w), end).alias("end_at"),
-        "online",
-        F.row_number().over(w).alias("_rn"),
+    inside = links.where((F.col("ts") >= start) & (F.col("ts") < end)).select(
+        "*", F.lit(span[0]).cast("date").alias("pstart"), end.alias("_E")
     )
-    leading = kept.where((F.col("_rn") == 1) & (F.col("start_at") > start)).select(
-        "terminal_id", start.alias("start_at"), F.col("start_at").alias("end_at"), (~F.col("online")).alias("online")
+    kept = _kept_in_windows(inside)
+    first = kept.groupBy("terminal_id").agg(F.min(_event_struct()).alias("_first"))
+    leading = first.where(F.col("_first.ts") > start).select(
+        "terminal_id", start.alias("start_at"), F.col("_first.ts").alias("end_at"), (~F.col("_first.online")).alias("online")
     )
-    out = kept.drop("_rn").unionByName(leading)
+    out = kept.select(
+        "terminal_id", F.col("ts").alias("start_at"), F.col("_end").alias("end_at"), "online"
+    ).unionByName(leading)
     return out.withColumn("hours", (F.unix_micros("end_at") - F.unix_micros("start_at")) / F.lit(float(HOUR_US)))
 
 
