@@ -30,6 +30,18 @@ def write_partitioned(df: DataFrame, path: str, partition_col: str = "day") -> N
     )
 
 
+def existing_partitions(spark: SparkSession, path: str, partition_col: str = "day") -> set[str]:
+    """Values of the partition folders a table already has (a metadata listing, no job)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return set()
+    prefix = f"{partition_col}="
+    names = [st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()]
+    return {n[len(prefix):] for n in names if n.startswith(prefix)}
+
+
 def replace_partitions(
     spark: SparkSession,
     df: DataFrame,
@@ -40,17 +52,22 @@ def replace_partitions(
     """Replace the given partitions of a partitioned Parquet table as units.
 
     Partitions with rows in `df` are overwritten in one dynamic-overwrite
-    write; a requested partition without rows is cleared by an empty write to
-    its own folder, so stale rows never survive a replay. Other partitions are
-    untouched.
+    write. A requested partition that already exists but gets no rows is
+    overwritten with an empty result, so stale rows never survive a replay;
+    only then is `df` materialised once (checkpointed) to learn which
+    partitions it fills. Other partitions are untouched.
     """
-    wanted = sorted({str(v) for v in values})
+    wanted = {str(v) for v in values}
+    stale = wanted & existing_partitions(spark, path, partition_col)
+    if stale:
+        df = df.checkpoint()
     write_partitioned(df, path, partition_col)
+    if not stale:
+        return
     present = {str(r[0]) for r in df.select(partition_col).distinct().collect()}
     empty = df.drop(partition_col).limit(0)
-    for value in wanted:
-        if value not in present:
-            empty.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{partition_col}={value}")
+    for value in sorted(stale - present):
+        empty.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{partition_col}={value}")
 
 
 def read_partitioned(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
