@@ -104,9 +104,9 @@ def line_faults(events: DataFrame, devices: DataFrame, flagged: bool = False) ->
     )
 
 
-def feeder_coverage(feeder_lines: DataFrame, devices: DataFrame) -> DataFrame:
-    """Per feeder: whether any automation terminal is installed on it."""
-    installed = terminals(devices).where(F.col("line_id").isNotNull()).select(F.col("line_id").alias("_lid")).distinct()
+def feeder_coverage(feeder_lines: DataFrame, devices: DataFrame, flagged: bool = False) -> DataFrame:
+    """Per feeder: whether any automation terminal (of the flagged scope, if asked) is installed on it."""
+    installed = terminals(devices, flagged).where(F.col("line_id").isNotNull()).select(F.col("line_id").alias("_lid")).distinct()
     out = feeder_lines.join(installed, F.col("line_id") == F.col("_lid"), "left")
     return out.select(
         "line_id", "org_id", "crew_id", "area", "configured", F.col("_lid").isNotNull().alias("covered")
@@ -584,12 +584,25 @@ def rollout_scorecard(
     )
 
 
-def automation_details(events, devices, feeder_lines, grain: str = "month", span=SPAN, flagged: bool = False) -> dict:
-    """The six detail tables of the automation job for one grain."""
+def automation_details(
+    events, devices, feeder_lines, grain: str = "month", span=SPAN, flagged: bool = False, shared: dict | None = None
+) -> dict:
+    """The six detail tables of the automation job for one grain.
+
+    `shared` passes details already built for another grain: only availability
+    depends on the grain, the event details are reused as they are.
+    """
+    if shared is not None:
+        details = dict(shared)
+        details["availability"] = terminal_availability(shared["links"], grain, span).withColumn(
+            "period_key", period_key("pstart", grain)
+        )
+        return details
     position = 4 if flagged else 3
     links = link_events(events, devices, flagged)
     availability = terminal_availability(links, grain, span).withColumn("period_key", period_key("pstart", grain))
     details = {
+        "links": links,
         "availability": availability,
         "control": control_outcomes(events, devices, position, flagged),
         "signals": signal_soe_matches(events, devices, flagged),
@@ -597,15 +610,24 @@ def automation_details(events, devices, feeder_lines, grain: str = "month", span
         "faults": line_faults(events, devices, flagged),
     }
     if feeder_lines is not None:
-        details["coverage"] = feeder_coverage(feeder_lines, devices)
+        details["coverage"] = feeder_coverage(feeder_lines, devices, flagged)
     return details
 
 
 def automation_report(events, devices, feeder_lines, orgs, grains=("month",), span=SPAN, flagged: bool = False) -> DataFrame:
-    """Both scorecards side by side per grain, period, unit and area."""
+    """Both scorecards side by side per grain, period, unit and area.
+
+    With several grains the event details, which do not depend on the grain,
+    are materialised once (checkpointed to the shared checkpoint folder) and
+    feed every grain's scorecards, so the event log is read once per job.
+    """
     out = None
+    shared = None
+    if len(grains) > 1:
+        base = automation_details(events, devices, feeder_lines, grains[0], span, flagged)
+        shared = {k: (v.checkpoint() if k != "availability" else v) for k, v in base.items()}
     for grain in grains:
-        d = automation_details(events, devices, feeder_lines, grain, span, flagged)
+        d = automation_details(events, devices, feeder_lines, grain, span, flagged, shared)
         ops = operations_scorecard(events, devices, orgs, grain, span, flagged, d)
         roll = rollout_scorecard(events, devices, feeder_lines, orgs, grain, span, flagged, d).select(
             "period_key", "org_id", "area_code", "feeders", "covered", "configured", "class5_lines",
