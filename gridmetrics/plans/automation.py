@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridmetrics.functions.codes import ROOT_ORG, area_codes, rate
+from gridmetrics.functions.codes import area_codes, rate
 from gridmetrics.functions.periods import next_period_start, period_key, period_start
 from gridmetrics.functions.text import last_token, token
 from gridmetrics.functions.time import HOUR_US, local_date, local_midnight

@@ -19,7 +19,7 @@ from gridmetrics.functions.codes import (
 )
 from gridmetrics.functions.time import local_date
 from gridmetrics.functions.periods import month_key
-from gridmetrics.operators.hierarchy import credit_units, org_closure, parent_of, tree_lookup, unit_names
+from gridmetrics.operators.hierarchy import credit_units, org_closure, unit_names
 from gridmetrics.plans import sqlparts as S
 from gridmetrics.sources.tables import distinct_events, read_table
 

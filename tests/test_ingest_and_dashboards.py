@@ -1,7 +1,5 @@
-import os
 import tempfile
 
-import pytest
 from pyspark.sql import functions as F
 
 from gridmetrics.plans import dashboards as Q
