@@ -617,15 +617,13 @@ def automation_details(
 def automation_report(events, devices, feeder_lines, orgs, grains=("month",), span=SPAN, flagged: bool = False) -> DataFrame:
     """Both scorecards side by side per grain, period, unit and area.
 
-    With several grains the event details, which do not depend on the grain,
-    are materialised once (checkpointed to the shared checkpoint folder) and
-    feed every grain's scorecards, so the event log is read once per job.
+    The event details, which do not depend on the grain, are materialised once
+    (checkpointed to the shared checkpoint folder) and feed both scorecards of
+    every grain, so the event log is read once per job.
     """
     out = None
-    shared = None
-    if len(grains) > 1:
-        base = automation_details(events, devices, feeder_lines, grains[0], span, flagged)
-        shared = {k: (v.checkpoint() if k != "availability" else v) for k, v in base.items()}
+    base = automation_details(events, devices, feeder_lines, grains[0], span, flagged)
+    shared = {k: (v.checkpoint() if k != "availability" else v) for k, v in base.items()}
     for grain in grains:
         d = automation_details(events, devices, feeder_lines, grain, span, flagged, shared)
         ops = operations_scorecard(events, devices, orgs, grain, span, flagged, d)
@@ -651,7 +649,11 @@ def publish_automation_report(
     """
     from gridmetrics.sources.sinks import replace_partitions
 
-    d = automation_details(events, devices, feeder_lines, grain, span, flagged)
+    base = automation_details(events, devices, feeder_lines, grain, span, flagged)
+    d = automation_details(
+        events, devices, feeder_lines, grain, span, flagged,
+        {k: (v.checkpoint() if k != "availability" else v) for k, v in base.items()},
+    )
     tables = {
         "availability": d["availability"].drop("pstart"),
         "control": _in_span(d["control"], "ts", grain, span),

@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -22,18 +23,22 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def append_new_events(batch: DataFrame, store: str, key: str = "event_id", partition_col: str = "day") -> list:
-    """Append the batch's events that the store lacks; return the partition values they touch."""
+    """Append the batch's events that the store lacks; return the partition values the batch touches.
+
+    Results are recomputed for every touched partition, including those whose
+    events were all repeats, which changes nothing; so the touched values come
+    from the batch itself and nothing has to be materialised in between.
+    """
     spark = batch.sparkSession
-    fresh = batch.dropDuplicates([key])
+    touched_values = [r[0] for r in batch.select(partition_col).distinct().collect()]
+    if not touched_values:
+        return []
+    fresh = batch.distinct()
     if path_exists(spark, store):
         stored = spark.read.schema(fresh.schema).parquet(store).select(partition_col, key)
-        touched = fresh.select(partition_col).distinct()
-        stored = stored.join(touched, partition_col, "left_semi")
+        stored = stored.where(F.col(partition_col).isin([F.lit(v) for v in touched_values]))
         fresh = fresh.join(stored, [partition_col, key], "left_anti")
-    fresh = fresh.checkpoint()
-    touched_values = [r[0] for r in fresh.select(partition_col).distinct().collect()]
-    if touched_values:
-        fresh.write.mode("append").partitionBy(partition_col).parquet(store)
+    fresh.write.mode("append").partitionBy(partition_col).parquet(store)
     return touched_values
 
 
