@@ -920,7 +920,8 @@ iv AS (SELECT terminal_id, ts_us AS a, COALESCE(lead(ts_us) OVER w, e_us) AS z,
        FROM kept WINDOW w AS (PARTITION BY terminal_id ORDER BY ts_us, event_id)),
 allv AS (SELECT terminal_id, a, z, online FROM iv
          UNION ALL SELECT terminal_id, s_us, a, NOT online FROM iv WHERE rn = 1 AND a > s_us)
-SELECT terminal_id, make_timestamp(a) AS start_at, make_timestamp(z) AS end_at, online, (z - a) / 3600000000.0 AS hours
+SELECT terminal_id, timezone('UTC', make_timestamp(a)) AS start_at, timezone('UTC', make_timestamp(z)) AS end_at, online,
+       (z - a) / 3600000000.0 AS hours
 FROM allv
 """
 
