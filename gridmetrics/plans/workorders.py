@@ -436,6 +436,33 @@ def repair_ticket_detail(tickets, meter_points, outages, transformers, as_of: st
     return out.fillna({"registered_customers": 0})
 
 
+# Dictionary class of fault causes, and the parent id that marks a top-level code.
+CAUSE_CLASS = "500001"
+TOP_LEVEL_PARENT = "-1"
+
+
+def ticket_cause_category(
+    tickets: DataFrame, codes: DataFrame, cause_class: str = CAUSE_CLASS, active_value: str = "1"
+) -> DataFrame:
+    """Each repair ticket's cause code with its category from the fault-cause dictionary.
+
+    `codes` is the code dictionary (code_id, code, parent_id, class, active).
+    Among active entries of the cause class, a code's category is its parent's
+    code, or the code itself when it is top level; unknown causes get NULL.
+    """
+    active = codes.where((F.col("class") == cause_class) & (F.col("active") == active_value))
+    child = active.select(F.col("code").alias("cause"), F.col("parent_id").alias("_parent"))
+    parent = active.select(F.col("code_id").alias("_pid"), F.col("code").alias("_parent_code"))
+    categories = child.join(parent, F.col("_parent") == F.col("_pid"), "left").select(
+        "cause",
+        F.when(F.col("_parent") == TOP_LEVEL_PARENT, F.col("cause")).otherwise(F.col("_parent_code")).alias("cause_category"),
+    )
+    per_cause = categories.groupBy("cause").agg(F.min("cause_category").alias("cause_category"))
+    return repair_tickets(tickets).select("ticket_id", "cause").join(per_cause, "cause", "left").select(
+        "ticket_id", "cause", "cause_category"
+    )
+
+
 def publish_ticket_detail(spark: SparkSession, detail: DataFrame, target: str, days=None) -> list:
     """Publish the ticket detail by local registration day, replacing each given day as a unit
     (every day present when `days` is None)."""

@@ -195,3 +195,22 @@ def test_matches_across_an_hour_boundary(spark):
     )
     got = {r.change_event_id: r.soe_event_id for r in A.signal_soe_match_per_change(events, devices).collect()}
     assert got == {1: 11, 2: 12, 3: None}
+
+
+def test_ticket_cause_category(spark):
+    # a made-up fault-cause dictionary: two top-level causes, children, an inactive and a foreign entry
+    codes = spark.createDataFrame(
+        [("1", "E", "-1", "500001", "1"), ("2", "E1", "1", "500001", "1"), ("3", "W", "-1", "500001", "1"),
+         ("4", "W7", "3", "500001", "1"), ("5", "X1", "1", "500001", "0"), ("6", "E1", "9", "600000", "1")],
+        "code_id string, code string, parent_id string, class string, active string",
+    )
+    base = {c: None for c in DDL["repair_tickets"].split(", ")}
+    cols = [c.split()[0] for c in DDL["repair_tickets"].split(", ")]
+    rows = []
+    for tid, cause in (("T1", "E1"), ("T2", "W"), ("T3", "X1"), ("T4", None)):
+        r = {c: None for c in cols}
+        r.update(ticket_id=tid, source="04", cause=cause, customer_nos=[], steps=[], acks=[], dispatches=[])
+        rows.append(tuple(r[c] for c in cols))
+    tickets = spark.createDataFrame(rows, DDL["repair_tickets"])
+    got = {r.ticket_id: r.cause_category for r in W.ticket_cause_category(tickets, codes).collect()}
+    assert got == {"T1": "E", "T2": "W", "T3": None, "T4": None}
