@@ -66,8 +66,9 @@ def _breaker_attrs(devices: DataFrame, key: str, flagged: bool) -> DataFrame:
     )
 
 
-def _source(events: DataFrame, source: str) -> DataFrame:
-    return distinct_events(events.where(F.col("source") == source))
+def _source(events: DataFrame, source: str, columns: tuple = ("event_id", "device_id", "ts", "status", "message")) -> DataFrame:
+    """Distinct events of one source, carrying only the columns the details use."""
+    return distinct_events(events.where(F.col("source") == source).select(*columns))
 
 
 # ---------------------------------------------------------------- control, automation, faults
@@ -263,7 +264,9 @@ def signal_soe_match_per_signal(events: DataFrame, devices: DataFrame, flagged:
 
 def link_events(events: DataFrame, devices: DataFrame, flagged: bool = False) -> DataFrame:
     """Distinct online/offline link events of registered terminals."""
-    link = _source(events, "link").where(F.col("status").isin(ONLINE_STATUS, OFFLINE_STATUS))
+    link = _source(events, "link", ("event_id", "channel_id", "ts", "status")).where(
+        F.col("status").isin(ONLINE_STATUS, OFFLINE_STATUS)
+    )
     term = terminals(devices, flagged).select(F.col("channel_id").alias("_ch"), F.col("device_id").alias("terminal_id"))
     return link.join(term, F.col("channel_id") == F.col("_ch"), "inner").select(
         "terminal_id", "ts", "event_id", (F.col("status") == ONLINE_STATUS).alias("online")

@@ -32,12 +32,22 @@ CUSTOMER_ENERGY = 10.0
 # ---------------------------------------------------------------- classification
 
 
+OUTAGE_COLUMNS = [
+    "event_id", "day", "transformer_id", "line_id", "org_id", "crew_id", "off_at", "on_at",
+    "duration", "category", "plan_flag",
+]
+
+
 def valid_outages(outages: DataFrame, scope: str) -> DataFrame:
-    """Distinct valid outages of one scope ('transformer' or 'feeder')."""
+    """Distinct valid outages of one scope ('transformer' or 'feeder').
+
+    Only the columns the reports use are carried into the de-duplication, so
+    the shuffle moves no unused text.
+    """
     kept = outages.where(
         (F.col("scope") == scope) & (F.col("valid") == "1") & (F.col("onoff") == "0")
     )
-    return distinct_events(kept)
+    return distinct_events(kept.select(*OUTAGE_COLUMNS))
 
 
 def classify_outages(outages: DataFrame, transformers: DataFrame) -> DataFrame:
@@ -78,7 +88,8 @@ def customer_outages_classified(
     Any validity counts on the transformer side; unmatched customer rows drop.
     With `with_times`, off_at is kept for picking a customer's earliest row.
     """
-    tx = distinct_events(outages.where(F.col("scope") == "transformer")).select(
+    tx_cols = ["event_id", "day", "transformer_id", "off_at", "on_at", "category", "plan_flag"]
+    tx = distinct_events(outages.where(F.col("scope") == "transformer").select(*tx_cols)).select(
         F.col("event_id").alias("outage_event_id"),
         F.col("day").alias("_d"),
         F.col("transformer_id").alias("_t"),

@@ -23,13 +23,15 @@ LINE_CLASSES = (1, 2, 3, 4, 5)
 
 def trips(events: DataFrame, devices: DataFrame, distinct: bool = True) -> DataFrame:
     """Trips of registered switches with the switch's unit, area and line; local day and month."""
-    rows = events.where((F.col("source") == "switch") & (F.col("status") == TRIP_STATE))
+    rows = events.where((F.col("source") == "switch") & (F.col("status") == TRIP_STATE)).select(
+        "event_id", "device_id", "ts"
+    )
     if distinct:
         rows = distinct_events(rows)
     switches = devices.where(F.col("device_type") == "switch").select(
         F.col("device_id").alias("_sw"), "org_id", "area", "line_id"
     )
-    out = rows.select("event_id", "device_id", "ts").join(switches, F.col("device_id") == F.col("_sw"), "inner")
+    out = rows.join(switches, F.col("device_id") == F.col("_sw"), "inner")
     return out.drop("_sw").withColumn("day", local_date("ts")).withColumn("period_key", month_key(F.col("day")))
 
 
