@@ -9,6 +9,8 @@ restart from the checkpoint neither loses nor repeats anything.
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -108,9 +110,8 @@ def terminal_availability(
         start = max(str(first), span[0])
         stored = read_partitioned(spark, events).select("terminal_id", "ts", "event_id", "online")
         daily = A.daily_terminal_availability(stored, (start, span[1]))
-        all_days = [r[0] for r in spark.range(1).select(
-            F.explode(F.sequence(F.lit(start).cast("date"), F.lit(span[1]).cast("date")))
-        ).collect()]
+        first_day, last_day = date.fromisoformat(start), date.fromisoformat(span[1])
+        all_days = [first_day + timedelta(days=i) for i in range((last_day - first_day).days + 1)]
         replace_partitions(spark, daily, out, all_days)
 
     run_available(spark, source_dir, DDL["scada_events"], process, checkpoint)
