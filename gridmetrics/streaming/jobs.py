@@ -23,10 +23,14 @@ from gridmetrics.streaming.store import append_new_events, path_exists, run_avai
 
 
 def scada_events_ingest(spark: SparkSession, source_dir: str, target: str, checkpoint: str) -> None:
-    """Keep a day-partitioned, de-duplicated copy of the SCADA event log."""
+    """Keep a de-duplicated copy of the SCADA event log, partitioned by day and then by source.
+
+    The source level lets every report that reads one kind of event (links,
+    commands, signal changes, ...) prune the others at the scan.
+    """
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        append_new_events(batch, target)
+        append_new_events(batch, target, sub_partitions=("source",))
 
     run_available(spark, source_dir, DDL["scada_events"], process, checkpoint)
 

@@ -22,7 +22,9 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
-def append_new_events(batch: DataFrame, store: str, key: str = "event_id", partition_col: str = "day") -> list:
+def append_new_events(
+    batch: DataFrame, store: str, key: str = "event_id", partition_col: str = "day", sub_partitions: tuple = ()
+) -> list:
     """Append the batch's events that the store lacks; return the partition values the batch touches.
 
     Results are recomputed for every touched partition, including those whose
@@ -38,7 +40,7 @@ def append_new_events(batch: DataFrame, store: str, key: str = "event_id", parti
         stored = spark.read.schema(fresh.schema).parquet(store).select(partition_col, key)
         stored = stored.where(F.col(partition_col).isin([F.lit(v) for v in touched_values]))
         fresh = fresh.join(stored, [partition_col, key], "left_anti")
-    fresh.write.mode("append").partitionBy(partition_col).parquet(store)
+    fresh.write.mode("append").partitionBy(partition_col, *sub_partitions).parquet(store)
     return touched_values
 
 
