@@ -20,12 +20,10 @@ from pyspark.sql import functions as F
 
 from gridmetrics.llm.fingerprints import COUNTER_LIMIT, pack_bits, spread_bits
 from gridmetrics.llm.tables import read_texts
-from gridmetrics.llm.words import WordHashes, normalise, sequence_hashes
+from gridmetrics.llm.words import Words, portions, sequence_hashes
 
 SHINGLE_WORDS, SIMILARITY, RADIUS = 5, 0.8, 7
 BLOCKS, BLOCK_BITS = 4, 16
-#: Words of documents fingerprinted at a time.
-WORDS_AT_ONCE = 16_384
 
 
 def bit_sums(words: np.ndarray) -> np.ndarray:
@@ -105,8 +103,8 @@ class Benchmark:
     """Items ready for the search. Items of fewer words than a shingle have no similarity and are left out."""
 
     def __init__(self, texts: list[str], radius: int = RADIUS) -> None:
-        self.hashes = WordHashes()
-        self.words = [self.hashes.of(normalise(text).split()) for text in texts]
+        words = Words(texts)
+        self.words = np.split(words.hashes, words.bounds[1:-1])
         self.shingles = [shingles(words) for words in self.words]
         by_length: dict[int, list[tuple[int, np.ndarray]]] = {}
         for k, words in enumerate(self.words):
@@ -117,19 +115,12 @@ class Benchmark:
     def search(self, texts: list[str | None]) -> list[dict[int, float]]:
         """For each text the items it contains, with their similarity."""
         found: list[dict[int, float]] = [{} for _ in texts]
-        part: list[np.ndarray] = []
-        first = size = 0
-        for k, text in enumerate(texts):
-            part.append(self.hashes.of(normalise(text or "").split()))
-            size += len(part[-1])
-            if size >= WORDS_AT_ONCE or k == len(texts) - 1:
-                self._search(part, found[first : k + 1])
-                part, first, size = [], k + 1, 0
+        for part in portions([len(text or "") for text in texts]):
+            self._search(Words(texts[part]), found[part])
         return found
 
-    def _search(self, documents: list[np.ndarray], found: list[dict[int, float]]) -> None:
-        words = np.concatenate(documents)
-        bounds = np.cumsum([0, *map(len, documents)])
+    def _search(self, documents: Words, found: list[dict[int, float]]) -> None:
+        words, bounds = documents.hashes, documents.bounds
         sums = bit_sums(words)
         for start, item in {match for windows in self.windows for match in windows.matches(sums)}:
             length = len(self.words[item])

@@ -17,10 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridmetrics.llm.tables import read_texts
+from gridmetrics.llm.words import portions
 
 DIMENSIONS, SEED = 1024, 7
-#: Letter groups turned into vectors at a time, and letters of texts compared at a time: these bound the memory.
-GROUPS_AT_ONCE, LETTERS_AT_ONCE = 4096, 200_000
+#: Letter groups turned into vectors at a time, and letters and texts compared at a time: these bound the memory.
+GROUPS_AT_ONCE, LETTERS_AT_ONCE, TEXTS_AT_ONCE = 4096, 200_000, 256
 UNKNOWN = "und"
 GAP = ord(" ")
 
@@ -75,18 +76,6 @@ class Letters:
         return total
 
 
-def in_portions(texts: list[np.ndarray]) -> Iterator[slice]:
-    """Slices of a list of texts with about LETTERS_AT_ONCE letters, one text at least and 256 at most."""
-    at = size = 0
-    for k, groups in enumerate(texts):
-        if k > at and (size + len(groups) > LETTERS_AT_ONCE or k - at == 256):
-            yield slice(at, k)
-            at, size = k, 0
-        size += len(groups)
-    if texts:
-        yield slice(at, len(texts))
-
-
 def language_profiles(examples: DataFrame) -> dict[str, np.ndarray]:
     """Summed vector of each language over all rows of `examples` (text, lang); nulls are left out.
 
@@ -101,7 +90,7 @@ def language_profiles(examples: DataFrame) -> dict[str, np.ndarray]:
             texts = [letters.groups_of(text) for text in batch.column("text").to_pylist()]
             for lang in sorted(set(langs)):
                 own = [texts[k] for k in np.flatnonzero(langs == lang)]
-                for part in in_portions(own):
+                for part in portions([*map(len, own)], LETTERS_AT_ONCE):
                     # All texts of a portion count as one.
                     vector = letters.bundle([np.concatenate(own[part])])[0]
                     sums[lang] = sums.get(lang, 0) + vector.astype(np.float64)
@@ -132,7 +121,7 @@ def predicted_language(profiles: dict[str, np.ndarray], text_column: str = "text
             langs, scores = np.full(len(batch), UNKNOWN, dtype=object), np.zeros(len(batch))
             if names:
                 texts = [letters.groups_of(text) for text in batch]
-                for part in in_portions(texts):
+                for part in portions([max(len(groups), LETTERS_AT_ONCE // TEXTS_AT_ONCE) for groups in texts], LETTERS_AT_ONCE):
                     sums = letters.bundle(texts[part])
                     cosines = sums @ matrix.T / np.maximum(np.linalg.norm(sums, axis=1), 1e-9)[:, None]
                     found = np.array([len(groups) > 0 for groups in texts[part]])
