@@ -19,56 +19,61 @@ from gridmetrics.functions.codes import ROOT_ORG
 MAX_BROADCAST_UNITS = 200_000
 
 
-# Per session and tree plan: whether the tree is small enough to broadcast, and its cached closure.
+# Per session and tree plan: what the tree held, whether it is small enough to broadcast, and its closure.
 _TREES: dict = {}
 
 
 def _tree(orgs: DataFrame) -> dict:
+    """The tree as it is now; what was kept of an older state of the register is dropped."""
     key = (id(orgs.sparkSession), orgs.semanticHash())
+    content = F.xxhash64("org_id", "level", "parent_id").cast("decimal(38,0)")
+    units, digest = orgs.agg(F.count("*"), F.sum(content)).first()
     info = _TREES.get(key)
-    if info is None:
-        info = {"small": orgs.limit(MAX_BROADCAST_UNITS + 1).count() <= MAX_BROADCAST_UNITS}
-        _TREES[key] = info
+    if info is None or info["held"] != (units, digest):
+        info = _TREES[key] = {"held": (units, digest), "small": units <= MAX_BROADCAST_UNITS}
     return info
 
 
-def org_closure(orgs: DataFrame, max_depth: int = 64) -> DataFrame:
-    """Every (unit, ancestor) pair, the unit itself at depth 0.
+def org_closure(orgs: DataFrame) -> DataFrame:
+    """Every (unit, ancestor) pair, the unit itself at depth 0, for a tree of any depth.
 
-    Walks parent_id with a recursive query, so any tree depth is handled; the
-    chain stops at a NULL or unknown parent. `max_depth` only guards against
-    cycles in a malformed tree. The tree is a small dimension used by most
-    reports, so its closure is computed once per session and kept cached.
+    The chain stops at a NULL or unknown parent; a cycle raises ValueError. The
+    tree is a small dimension used by most reports, so its closure is written to
+    the checkpoint folder once and used again until the register changes.
     """
     info = _tree(orgs)
     if "closure" not in info:
-        info["closure"] = _walk(orgs, max_depth).cache()
+        info["closure"] = _walk(orgs, info["held"][0])
     return info["closure"]
 
 
-def _walk(orgs: DataFrame, max_depth: int) -> DataFrame:
-    spark = orgs.sparkSession
-    units = orgs.select("org_id", "level", "parent_id")
-    return spark.sql(
-        """
-        WITH RECURSIVE edges AS (
-            SELECT c.org_id AS child_id, p.org_id AS parent_id, p.level AS parent_level
-            FROM {units} c JOIN {units} p ON c.parent_id = p.org_id
-        ),
-        walk(org_id, ancestor_id, depth, ancestor_level) AS (
-            SELECT org_id, org_id, 0, level FROM {units}
-            UNION ALL
-            SELECT w.org_id, e.parent_id, w.depth + 1, e.parent_level
-            FROM walk w JOIN edges e ON w.ancestor_id = e.child_id
-            WHERE w.depth < {max_depth}
-        )
-        SELECT org_id, ancestor_id, CAST(depth AS INT) AS depth,
-               CAST(ancestor_level AS INT) AS ancestor_level
-        FROM walk
-        """,
-        units=units,
-        max_depth=max_depth,
+def _walk(orgs: DataFrame, units: int) -> DataFrame:
+    """Each round doubles the distance covered: ancestors known so far, then those `reach` levels above them."""
+    below = orgs.select(F.col("org_id").alias("lower_id"), "parent_id")
+    above = orgs.select(F.col("org_id").alias("upper_id"), F.col("level").cast("int").alias("upper_level"))
+    jumps = below.join(above, F.col("parent_id") == F.col("upper_id")).drop("parent_id").checkpoint()
+    walk = orgs.select(
+        "org_id", F.col("org_id").alias("ancestor_id"), F.lit(0).alias("depth"), F.col("level").cast("int").alias("ancestor_level")
     )
+    reach = 1
+    while not jumps.isEmpty():
+        if reach > units:
+            raise ValueError("the organisation tree has a cycle")
+        further = walk.join(jumps, F.col("ancestor_id") == F.col("lower_id")).select(
+            "org_id",
+            F.col("upper_id").alias("ancestor_id"),
+            (F.col("depth") + reach).alias("depth"),
+            F.col("upper_level").alias("ancestor_level"),
+        )
+        walk = walk.unionByName(further).checkpoint()
+        middle = jumps.select("lower_id", F.col("upper_id").alias("middle_id"))
+        jumps = (
+            middle.join(jumps.withColumnRenamed("lower_id", "from_id"), F.col("middle_id") == F.col("from_id"))
+            .select("lower_id", "upper_id", "upper_level")
+            .checkpoint()
+        )
+        reach *= 2
+    return walk
 
 
 def tree_lookup(orgs: DataFrame, df: DataFrame) -> DataFrame:

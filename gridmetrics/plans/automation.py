@@ -647,7 +647,7 @@ def publish_automation_report(
 ) -> None:
     """Write the six detail tables and both scorecards of one grain under `target`.
 
-    Every table is partitioned by period key and each period present is
+    Every table is partitioned by grain and period key and each period present is
     replaced as a unit, so rerunning a period leaves one copy.
     """
     from gridmetrics.sources.sinks import replace_partitions
@@ -669,7 +669,7 @@ def publish_automation_report(
     keys = [r[0] for r in spark.range(1).select(F.explode(_period_list(grain, span)).alias("p"))
             .select(period_key("p", grain)).collect()]
     for name, df in tables.items():
-        replace_partitions(spark, df, f"{target}/{name}", keys, partition_col="period_key")
+        replace_partitions(spark, df.drop("grain"), f"{target}/{name}/grain={grain}", keys, partition_col="period_key")
     d["coverage"].write.mode("overwrite").parquet(f"{target}/coverage")
 
 

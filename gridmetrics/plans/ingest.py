@@ -20,7 +20,7 @@ from gridmetrics.plans import sqlparts as S
 from gridmetrics.plans import to_date as D
 from gridmetrics.sources.conform import conform_types
 from gridmetrics.sources.schemas import DDL, schema
-from gridmetrics.sources.sinks import read_partitioned, replace_partitions, write_partitioned
+from gridmetrics.sources.sinks import read_partitioned, replace_partitions
 from gridmetrics.sources.tables import distinct_events, read_table, table_path
 from gridmetrics.sources.workspace import new_work_path
 
@@ -51,11 +51,13 @@ def conform_outage_records(raw: DataFrame) -> DataFrame:
 def ingest_outage_extract(raw: DataFrame, target: str, quarantine: str) -> None:
     """Store conformed rows by load day; unusable rows go to the quarantine table.
 
-    Only the load days present in `raw` are replaced in either table.
+    The load days present in `raw` are replaced in both tables, so a corrected
+    row leaves the quarantine; other days stay.
     """
     rows = conform_outage_records(raw)
-    write_partitioned(rows.where("usable").drop("usable"), target)
-    write_partitioned(rows.where(~F.col("usable")).drop("usable"), quarantine)
+    days = [row["day"] for row in rows.select("day").where("day is not null").distinct().collect()]
+    replace_partitions(raw.sparkSession, rows.where("usable").drop("usable"), target, days)
+    replace_partitions(raw.sparkSession, rows.where(~F.col("usable")).drop("usable"), quarantine, days)
 
 
 # ---------------------------------------------------------------- daily store

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridmetrics.functions.codes import ROOT_ORG
-from gridmetrics.functions.periods import month_key, period_key as period_key_of
+from gridmetrics.functions.periods import month_key, period_key as period_key_of, period_start
 from gridmetrics.functions.time import elapsed, local_date, local_hour, utc_hour
 from gridmetrics.operators.hierarchy import credit_units, org_closure, parent_of, tree_lookup
 from gridmetrics.plans import sqlparts as S
@@ -168,9 +168,9 @@ def ticket_stage(tickets: DataFrame) -> DataFrame:
     """Coarse status and processing stage: 100 registered … 104 repaired."""
     s = F.col("status")
     status_code = F.when(s == "01", "01").when(s == "12", "02").otherwise("03")
-    begun = F.exists("steps", lambda x: x["code"] == REPAIR_BEGUN_STEP)
+    begun = F.exists("steps", lambda x: x["code"].eqNullSafe(REPAIR_BEGUN_STEP))
     stage = (
-        F.when(~F.exists("dispatches", lambda d: d["voided"] == "F"), F.lit(100))
+        F.when(~F.exists("dispatches", lambda d: d["voided"].eqNullSafe("F")), F.lit(100))
         .when(F.col("arrived_at").isNull(), F.lit(101))
         .when(~begun, F.lit(102))
         .when(F.col("repaired_at").isNull(), F.lit(103))
@@ -386,23 +386,22 @@ def publish_work_order_report(
     grain: str = "month",
     run_date: str | None = None,
 ) -> list[str]:
-    """Republish the work-order report in a table partitioned by period key.
+    """Republish the work-order report in a table partitioned by grain and period key.
 
-    With a run date, only the period that ends before it (the trailing window
-    of the grain) is published; without one, every period. The new rows are
+    With a run date, only the last period that has ended by then is published; without one, every period. The new rows are
     computed in full before a period's old rows are replaced, and a rerun of a
     period leaves exactly one copy. Returns the period keys replaced.
     """
     report = work_order_report(tickets, tasks, orgs, grain=grain)
     if run_date is not None:
         key = spark.range(1).select(
-            period_key_of(F.date_sub(F.lit(run_date).cast("date"), 1), grain).alias("k")
+            period_key_of(F.date_sub(period_start(F.lit(run_date).cast("date"), grain), 1), grain).alias("k")
         ).first()["k"]
         report = report.where(F.col("period_key") == key)
         keys = [key]
     else:
         keys = [r[0] for r in report.select("period_key").distinct().collect()]
-    replace_partitions(spark, report.withColumn("grain", F.lit(grain)), target, keys, partition_col="period_key")
+    replace_partitions(spark, report, f"{target}/grain={grain}", keys, partition_col="period_key")
     return keys
 
 
