@@ -520,6 +520,12 @@ def run_work_order_report(spark: SparkSession, root: str) -> DataFrame:
     return work_order_report(_tickets(spark, root), read_table(spark, root, "crew_tasks"), read_table(spark, root, "org_units"))
 
 
+def run_ticket_cause_category(spark: SparkSession, root: str) -> DataFrame:
+    return ticket_cause_category(
+        read_table(spark, root, "repair_tickets"), read_table(spark, root, "fault_cause_codes")
+    )
+
+
 def run_repair_ticket_detail(spark: SparkSession, root: str) -> DataFrame:
     return repair_ticket_detail(
         _tickets(spark, root), read_table(spark, root, "meter_points"),

@@ -55,6 +55,7 @@ DDL = {
         "event_id bigint, day date, occurred_on date, transformer_id string, org_id string, "
         "transformer_type string, kind string, code string, load_rate double"
     ),
+    "fault_cause_codes": "code_id bigint, code string, name string, parent_id bigint, class string, active string",
     "repair_tickets": (
         "ticket_id string, org_id string, crew_id string, source string, impact string, "
         "status string, site_class int, cause string, auto_intake string, outage_id string, "
