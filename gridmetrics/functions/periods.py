@@ -56,6 +56,14 @@ def next_period_start(start, grain: str) -> Column:
     return F.add_months(s, months[grain])
 
 
+def trailing_start(run_date, grain: str) -> Column:
+    """First day of the window of one grain's length that ends the day before `run_date`."""
+    d = _col(run_date)
+    if grain in ("day", "week"):
+        return F.date_sub(d, 1 if grain == "day" else 7)
+    return F.add_months(d, -{"month": 1, "quarter": 3, "half": 6, "year": 12}[grain])
+
+
 def month_key(day) -> Column:
     d = _col(day)
     return F.concat(F.year(d).cast("string"), _pad2(F.month(d)))

@@ -8,6 +8,8 @@ are columns, so one plan serves every period of a span at once.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,7 +20,9 @@ from gridmetrics.functions.time import HOUR_US, local_date, local_midnight
 from gridmetrics.operators.hierarchy import org_closure
 from gridmetrics.operators.scorecards import unit_area_measures
 from gridmetrics.plans import sqlparts as S
+from gridmetrics.sources.sinks import publish, replace_partitions
 from gridmetrics.sources.tables import distinct_events, read_table
+from gridmetrics.sources.workspace import new_work_path
 
 # The span the reports cover, as local dates (inclusive).
 SPAN = ("2024-01-01", "2024-12-31")
@@ -650,8 +654,6 @@ def publish_automation_report(
     Every table is partitioned by grain and period key and each period present is
     replaced as a unit, so rerunning a period leaves one copy.
     """
-    from gridmetrics.sources.sinks import replace_partitions
-
     base = automation_details(events, devices, feeder_lines, grain, span, flagged)
     d = automation_details(
         events, devices, feeder_lines, grain, span, flagged,
@@ -673,6 +675,38 @@ def publish_automation_report(
     d["coverage"].write.mode("overwrite").parquet(f"{target}/coverage")
 
 
+def automation_detail_tables(events, devices, feeder_lines, span=SPAN) -> dict[str, DataFrame]:
+    """The six details of the automation job in one layout, each row with its local month and its asset's place."""
+    place = ("line_id", "org_id", "crew_id", "area")
+    register = devices.select(F.col("device_id").alias("_did"), *place)
+
+    def detail(name: str, rows: DataFrame, asset: str, period, event=None, success=None, online_pct=None) -> DataFrame:
+        if "line_id" not in rows.columns:
+            rows = rows.join(register, F.col(asset) == F.col("_did"), "left")
+        return rows.select(
+            F.lit(name).alias("detail"), period.alias("period_key"), F.col(asset).alias("asset_id"),
+            (F.lit(None) if event is None else F.col(event)).cast("bigint").alias("event_id"), *place,
+            (F.lit(None) if success is None else success).cast("boolean").alias("success"),
+            (F.lit(None) if online_pct is None else F.col(online_pct)).cast("double").alias("online_pct"),
+        )
+
+    def month_of(ts: str) -> Column:
+        return period_key(local_date(ts), "month")
+
+    availability = monthly_terminal_availability(link_events(events, devices), span)
+    coverage = feeder_coverage(feeder_lines, devices).withColumn("month", F.explode(_period_list("month", span)))
+    parts = [
+        detail("availability", availability, "terminal_id", F.col("period_key"), online_pct="online_pct"),
+        detail("command", control_outcomes(events, devices), "breaker_id", month_of("ts"), "event_id", F.col("is_success")),
+        detail("signal", signal_soe_match_per_change(events, devices), "breaker_id", month_of("change_ts"), "change_event_id", F.col("matched")),
+        detail("automation", automation_events(events, devices), "breaker_id", month_of("ts"), "event_id", F.col("outcome") == "succeeded"),
+        detail("coverage", coverage, "line_id", period_key("month", "month"), success=F.col("covered")),
+        # the text of a fault isn't part of the layout and needn't travel through the de-duplication
+        detail("fault", line_faults(events.withColumn("message", F.lit("")), devices), "breaker_id", month_of("ts"), "event_id"),
+    ]
+    return dict(zip(("availability", "command", "signal", "automation", "coverage", "fault"), parts))
+
+
 # ---------------------------------------------------------------- jobs over a table folder
 
 
@@ -762,6 +796,14 @@ def run_automation_report_all_grains(spark: SparkSession, root: str) -> DataFram
     )
 
 
+def run_automation_detail_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Publish every detail to a table of its own by month, and return the stored rows of all six."""
+    details = automation_detail_tables(_ev(spark, root), _dev(spark, root), read_table(spark, root, "feeder_lines"))
+    target = new_work_path(spark, "automation-details")
+    stored = [publish(rows, f"{target}/{name}", "period_key") for name, rows in details.items()]
+    return reduce(DataFrame.unionByName, stored)
+
+
 # ---------------------------------------------------------------- expected results as DuckDB SQL
 
 _EVENTS = S.dedup("scada_events")
@@ -1018,3 +1060,24 @@ SELECT period_key, org_id, area_code, feeders, covered, configured, class5_lines
        coverage_score, 30 + coverage_score + 0.2 * {_rate_sql('configured', 'covered')} + 0.25 * {_rate_sql('started', 'faults')} AS total_score
 FROM b
 """
+
+_EVENT_DETAILS = (
+    ("command", CONTROL_OUTCOMES_SQL, "event_id", "ts", "is_success"),
+    ("signal", SIGNAL_SOE_MATCH_PER_CHANGE_SQL, "change_event_id", "change_ts", "matched"),
+    ("automation", AUTOMATION_EVENTS_SQL, "event_id", "ts", "outcome = 'succeeded'"),
+    ("fault", LINE_FAULTS_SQL, "event_id", "ts", "NULL"),
+)
+AUTOMATION_DETAIL_TABLES_SQL = f"""
+SELECT 'availability' AS detail, a.period_key, a.terminal_id AS asset_id, NULL::BIGINT AS event_id, d.line_id, d.org_id, d.crew_id,
+       d.area, NULL::BOOLEAN AS success, a.online_pct
+FROM ({TERMINAL_AVAILABILITY_SQL}) a LEFT JOIN field_devices d ON a.terminal_id = d.device_id
+UNION ALL
+SELECT 'coverage', strftime(m.range, '%Y%m'), line_id, NULL, line_id, org_id, crew_id, area, covered, NULL
+FROM ({FEEDER_COVERAGE_SQL}), range(DATE '2024-01-01', DATE '2025-01-01', INTERVAL 1 MONTH) m
+""" + "".join(
+    f"""UNION ALL
+SELECT '{name}', {S.month_key(ts)}, breaker_id, {event}, d.line_id, d.org_id, d.crew_id, d.area, {success}, NULL
+FROM (SELECT * FROM ({sql})) e LEFT JOIN field_devices d ON e.breaker_id = d.device_id
+"""
+    for name, sql, event, ts, success in _EVENT_DETAILS
+)

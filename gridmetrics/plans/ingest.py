@@ -133,8 +133,14 @@ def reliability_daily_run(spark: SparkSession, root: str, store: str, days: Iter
 
 
 def run_conform_outage_records(spark: SparkSession, root: str) -> DataFrame:
+    """Store the extract by load day, with its quarantine, and return the rows of both tables."""
     raw = spark.read.schema(DDL["outage_records"]).parquet(table_path(root, "outage_records"))
-    return conform_outage_records(raw)
+    store = new_work_path(spark, "outages")
+    ingest_outage_extract(raw, f"{store}/usable", f"{store}/quarantine")
+    layout = conform_outage_records(raw).drop("usable").schema
+    usable, rest = (read_partitioned(spark, f"{store}/{t}", layout) for t in ("usable", "quarantine"))
+    rows = usable.withColumn("usable", F.lit(True)).unionByName(rest.withColumn("usable", F.lit(False)))
+    return rows.select(*CONFORMED_COLUMNS, "usable")
 
 
 def run_reliability_daily_run(spark: SparkSession, root: str) -> DataFrame:

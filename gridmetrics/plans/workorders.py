@@ -7,16 +7,20 @@ shuffle; only the summaries group.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from datetime import date, timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridmetrics.functions.codes import ROOT_ORG
-from gridmetrics.functions.periods import month_key, period_key as period_key_of, period_start
+from gridmetrics.functions.periods import GRAINS, month_key, period_key as period_key_of, period_start, trailing_start
 from gridmetrics.functions.time import elapsed, local_date, local_hour, utc_hour
 from gridmetrics.operators.hierarchy import credit_units, org_closure, parent_of, tree_lookup
 from gridmetrics.plans import sqlparts as S
-from gridmetrics.sources.sinks import replace_partitions
+from gridmetrics.sources.sinks import publish, read_partitioned, replace_partitions
 from gridmetrics.sources.tables import read_table
+from gridmetrics.sources.workspace import new_work_path
 
 # Repair channels: '04' phone, '88' another repair channel.
 REPAIR_SOURCES = ("04", "88")
@@ -55,6 +59,12 @@ def latest_ack(on_day: Column | None = None, in_month: Column | None = None, gra
     return F.array_max(F.transform(_acks(on_day, in_month, grain), lambda a: a["acked_at"]))
 
 
+def _first_late_ack_day() -> Column:
+    """Local day of the earliest acknowledgement that came too long after registration."""
+    late = F.filter(_acks(), lambda a: elapsed("registered_at", a["acked_at"]) > ACK_LIMIT_MIN)
+    return F.array_min(F.transform(late, lambda a: local_date(a["acked_at"])))
+
+
 def _steps(code: str, on_day: Column | None = None) -> Column:
     def keep(s):
         cond = s["code"] == code
@@ -253,6 +263,8 @@ def _task_rows(tasks: DataFrame, family: str, grain: str = "month") -> DataFrame
     s = F.col("status")
     return tasks.where(F.col("kind").isin(kinds) & F.col("scheduled_at").isNotNull()).select(
         period_key_of(local_date("scheduled_at"), grain).alias("period_key"),
+        local_date("scheduled_at").alias("day"),
+        F.lit(None).cast("date").alias("late_from"),
         "crew_id",
         s.isin(list(pending)).alias("is_pending"),
         s.isin(list(progress)).alias("is_progress"),
@@ -289,6 +301,8 @@ def _repair_rows(tickets: DataFrame, grain: str = "month") -> DataFrame:
     period = period_key_of(local_date("registered_at"), grain)
     return t.withColumn("period_key", period).select(
         "period_key",
+        local_date("registered_at").alias("day"),
+        _first_late_ack_day().alias("late_from"),
         "ticket_id",
         "org_id",
         _live_dispatches().alias("_live"),
@@ -317,64 +331,102 @@ def repair_summary(tickets: DataFrame) -> DataFrame:
     return rows.groupBy("period_key", "org_id", "channel", "impact").agg(*_repair_aggs())
 
 
+# What the report counts, by kind of fact; tasks have no repair measures.
+STATUS_COUNTS = ("total", "pending", "in_progress", "done")
+REPAIR_MEASURES = ("repair_hours", "repaired", "late_arrivals", "late_acks")
+REPORT_LEVELS = (3, 4, 5)
+
+
+def _unit_counts(tasks: DataFrame, tickets: DataFrame, orgs: DataFrame, root: str, keys: tuple, grain: str) -> DataFrame:
+    """Work-order counts per `keys`, unit, kind, channel and impact.
+
+    Facts are counted per crew or own unit first; only these counts go up the tree.
+    """
+    closure = org_closure(orgs)
+    crews = tree_lookup(orgs, orgs.where(F.col("level") == 8).select(F.col("org_id").alias("unit_id")))
+    parts = []
+    for kind, family in ((1, "inspection"), (2, "maintenance")):
+        counted = _task_rows(tasks, family, grain).groupBy(*keys, "crew_id").agg(*_status_counts()).withColumn("kind", F.lit(kind))
+        above = parent_of(counted, orgs, "crew_id", "_parent")
+        parts.append(credit_units(above, orgs, "_parent", levels=REPORT_LEVELS, root=root, closure=closure))
+        parts.append(counted.join(crews, F.col("crew_id") == F.col("unit_id")))
+    sums = _status_counts() + [
+        F.sum("repair_hours").alias("repair_hours"),
+        F.count("repair_hours").alias("repaired"),
+        F.count_if("late_arrival").alias("late_arrivals"),
+        F.count_if("late_ack").alias("late_acks"),
+    ]
+    repairs = _repair_rows(tickets, grain).withColumn("kind", F.lit(3))
+    by = (*keys, "kind", "channel", "impact")
+    own = repairs.groupBy(*by, "org_id").agg(*sums)
+    parts.append(credit_units(own, orgs, "org_id", levels=REPORT_LEVELS, root=root, closure=closure))
+    members = F.array_distinct(F.flatten(F.transform("_live", lambda d: F.coalesce(d["member_crew_ids"], F.array().cast("array<string>")))))
+    by_crew = repairs.withColumn("crew_id", F.explode(members)).groupBy(*by, "crew_id").agg(*sums)
+    parts.append(by_crew.join(crews, F.col("crew_id") == F.col("unit_id")))
+    stacked = parts[-1]
+    for part in parts[:-1]:
+        stacked = stacked.unionByName(part, allowMissingColumns=True)
+    return stacked.groupBy(*keys, "unit_id", "kind", "channel", "impact").agg(
+        *[F.sum(m).alias(m) for m in STATUS_COUNTS + REPAIR_MEASURES]
+    )
+
+
+def _report_columns(counts: DataFrame, orgs: DataFrame, *keys: str) -> DataFrame:
+    levels = orgs.select(F.col("org_id").alias("_lid"), F.col("level").alias("org_level"))
+    return counts.join(tree_lookup(orgs, levels), F.col("unit_id") == F.col("_lid"), "left").select(
+        *keys, F.col("unit_id").alias("org_id"), "org_level", "kind", "channel", "impact", *STATUS_COUNTS,
+        F.try_divide("repair_hours", "repaired").alias("mean_repair_hours"), "late_arrivals", "late_acks",
+    )
+
+
 def work_order_report(
     tickets: DataFrame, tasks: DataFrame, orgs: DataFrame, root: str = ROOT_ORG, grain: str = "month"
 ) -> DataFrame:
-    """Monthly work-order statistics at crew, county, city and province.
+    """Work-order statistics per period (months unless told otherwise) at crew, county, city and province.
 
     Kind 1 inspections and kind 2 maintenance count at the task's crew and, above
     it, at the crew's parent and its ancestors. Kind 3 repairs count at each
     distinct crew of a live dispatch and, above crews, at the ticket's unit and
     its ancestors.
     """
-    closure = org_closure(orgs)
-    crews = orgs.where(F.col("level") == 8).select(F.col("org_id").alias("_crew"))
-    parts = []
-    for kind, family in ((1, "inspection"), (2, "maintenance")):
-        rows = parent_of(_task_rows(tasks, family, grain), orgs, "crew_id", "_crew_parent").withColumn("kind", F.lit(kind))
-        upper = credit_units(rows, orgs, "_crew_parent", levels=(3, 4, 5), root=root, closure=closure)
-        crew = rows.join(tree_lookup(orgs, crews), F.col("crew_id") == F.col("_crew"), "inner").withColumn(
-            "unit_id", F.col("_crew")
-        ).drop("_crew")
-        both = upper.unionByName(crew)
-        parts.append(
-            both.groupBy("period_key", "unit_id", "kind").agg(*_status_counts())
-            .withColumn("channel", F.lit(None).cast("int"))
-            .withColumn("impact", F.lit(None).cast("string"))
-        )
-    repairs = _repair_rows(tickets, grain).withColumn("kind", F.lit(3))
-    upper = credit_units(repairs.drop("_live"), orgs, "org_id", levels=(3, 4, 5), root=root, closure=closure)
-    crew_rows = (
-        repairs.select(
-            "*",
-            F.explode(
-                F.array_distinct(F.filter(F.flatten(F.transform("_live", lambda d: d["member_crew_ids"])), lambda c: c.isNotNull()))
-            ).alias("_member_crew"),
-        )
-        .drop("_live")
-        .join(tree_lookup(orgs, crews), F.col("_member_crew") == F.col("_crew"), "inner")
-        .withColumn("unit_id", F.col("_crew"))
-        .drop("_crew", "_member_crew")
+    return _report_columns(_unit_counts(tasks, tickets, orgs, root, ("period_key",), grain), orgs, "period_key")
+
+
+def work_order_trailing_report(
+    tickets: DataFrame, tasks: DataFrame, orgs: DataFrame, first_run: str, last_run: str, root: str = ROOT_ORG
+) -> DataFrame:
+    """The work-order statistics of weekly runs over the last day, week, month, quarter, half-year and year.
+
+    Each window ends the day before its run date. Facts are counted per day once
+    and the daily counts added up per window. An acknowledgement is late in a
+    window only if it was given before the run date, so counts also carry the
+    day of a ticket's first late acknowledgement.
+    """
+    runs = F.explode(F.sequence(F.lit(first_run).cast("date"), F.lit(last_run).cast("date"), F.expr("INTERVAL 7 DAYS")))
+    starts = F.array(*[F.struct(F.lit(g).alias("grain"), trailing_start("run_date", g).alias("start")) for g in GRAINS])
+    windows = (
+        orgs.sparkSession.range(1).select(runs.alias("run_date")).select("run_date", F.explode(starts).alias("w"))
+        .select("run_date", "w.grain", F.col("w.start").alias("window_start"))
+        .withColumn("day", F.explode(F.sequence("window_start", F.date_sub("run_date", 1))))
     )
-    rep = upper.unionByName(crew_rows).groupBy("period_key", "unit_id", "kind", "channel", "impact").agg(*_repair_aggs())
-    out = parts[0].unionByName(parts[1], allowMissingColumns=True).unionByName(rep, allowMissingColumns=True)
-    levels = orgs.select(F.col("org_id").alias("_lid"), F.col("level").alias("org_level"))
-    out = out.join(tree_lookup(orgs, levels), F.col("unit_id") == F.col("_lid"), "left")
-    return out.select(
-        "period_key",
-        F.col("unit_id").alias("org_id"),
-        "org_level",
-        "kind",
-        "channel",
-        "impact",
-        "total",
-        "pending",
-        "in_progress",
-        "done",
-        "mean_repair_hours",
-        "late_arrivals",
-        "late_acks",
+    daily = _unit_counts(tasks, tickets, orgs, root, ("day", "late_from"), "day")
+    keys = ("run_date", "grain", "window_start")
+    late = F.when(F.col("kind") == 3, F.when(F.col("late_from") < F.col("run_date"), F.col("total")).otherwise(0))
+    counts = (
+        # the windows depend on the calendar only: some 700 days for each weekly run
+        daily.join(F.broadcast(windows), "day").withColumn("late_acks", late)
+        .groupBy(*keys, "unit_id", "kind", "channel", "impact")
+        .agg(*[F.sum(m).alias(m) for m in STATUS_COUNTS + REPAIR_MEASURES])
     )
+    return _report_columns(counts, orgs, *keys)
+
+
+def publish_trailing_report(report: DataFrame, target: str, run_dates: Iterable) -> None:
+    """Replace the rows of the given run dates, grain by grain; all are computed before any old row goes."""
+    report = report.checkpoint()
+    for grain in GRAINS:
+        rows = report.where(F.col("grain") == grain).drop("grain")
+        replace_partitions(report.sparkSession, rows, f"{target}/grain={grain}", run_dates, partition_col="run_date")
 
 
 def publish_work_order_report(
@@ -464,13 +516,15 @@ def ticket_cause_category(
 
 def publish_ticket_detail(spark: SparkSession, detail: DataFrame, target: str, days=None) -> list:
     """Publish the ticket detail by local registration day, replacing each given day as a unit
-    (every day present when `days` is None)."""
+    (every day present when `days` is None). A day of None stands for tickets never registered."""
     if days is None:
-        days = [r[0] for r in detail.select("registration_day").distinct().collect() if r[0] is not None]
-    wanted = [str(d) for d in days]
-    rows = detail.where(F.col("registration_day").isin([F.lit(d).cast("date") for d in wanted]))
-    replace_partitions(spark, rows, target, wanted, partition_col="registration_day")
-    return wanted
+        days = [r[0] for r in detail.select("registration_day").distinct().collect()]
+        rows = detail
+    else:
+        day = F.col("registration_day")
+        rows = detail.where(day.isin([F.lit(str(d)).cast("date") for d in days if d is not None]) | (F.lit(None in days) & day.isNull()))
+    replace_partitions(spark, rows, target, days, partition_col="registration_day")
+    return [None if d is None else str(d) for d in days]
 
 
 # ---------------------------------------------------------------- jobs over a table folder
@@ -517,7 +571,19 @@ def run_ticket_sla_monthly_by_unit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_work_order_report(spark: SparkSession, root: str) -> DataFrame:
-    return work_order_report(_tickets(spark, root), read_table(spark, root, "crew_tasks"), read_table(spark, root, "org_units"))
+    """Publish the monthly report by period and return the stored table."""
+    report = work_order_report(_tickets(spark, root), read_table(spark, root, "crew_tasks"), read_table(spark, root, "org_units"))
+    return publish(report, new_work_path(spark, "work-orders"), "period_key")
+
+
+def run_work_order_trailing_report(spark: SparkSession, root: str) -> DataFrame:
+    """Every Monday's run from 2024-01-08 to 2025-01-06, published by grain and run date."""
+    tasks, orgs = read_table(spark, root, "crew_tasks"), read_table(spark, root, "org_units")
+    report = work_order_trailing_report(_tickets(spark, root), tasks, orgs, "2024-01-08", "2025-01-06")
+    target = new_work_path(spark, "work-orders-trailing")
+    first = date(2024, 1, 8)
+    publish_trailing_report(report, target, [first + timedelta(weeks=w) for w in range(53)])
+    return read_partitioned(spark, target, report.schema).select(*report.columns)
 
 
 def run_ticket_cause_category(spark: SparkSession, root: str) -> DataFrame:
@@ -634,16 +700,22 @@ GROUP BY ALL
 MAINTENANCE_SUMMARY_SQL = _task_summary_sql("'maintenance'", "'01'", "'02'", "'03'")
 INSPECTION_SUMMARY_SQL = _task_summary_sql("'inspection_indoor', 'inspection_outdoor'", "'02'", "'01', '03'", "'04'")
 
-_REPAIR_ROWS = f"""
-SELECT *, {S.month_key('registered_at')} AS period_key,
+def _repair_rows_sql(period: str, ack_in_period: str, windows: str = "") -> str:
+    return f"""
+SELECT *, {period} AS period_key,
        CASE WHEN source = '04' THEN 1 ELSE 2 END AS channel,
        CASE impact WHEN '01' THEN '1' WHEN '02' THEN '2' WHEN '03' THEN '3' ELSE impact END AS impact_code,
        (epoch_us(repaired_at) - epoch_us(notified_at)) / 3600000000.0 AS repair_hours,
        COALESCE({_minutes('reported_at', 'arrived_at')} > 3, FALSE) AS late_arrival,
-       COALESCE({_minutes('registered_at', _latest_ack_sql(S.month_key('a.acked_at') + ' = ' + S.month_key('registered_at')))} > 3, FALSE) AS late_ack
-FROM {_REPAIRS} WHERE registered_at IS NOT NULL
+       COALESCE({_minutes('registered_at', _latest_ack_sql(ack_in_period))} > 3, FALSE) AS late_ack
+FROM {_REPAIRS} {windows} WHERE registered_at IS NOT NULL
 """
 
+
+_REPAIR_ROWS = _repair_rows_sql(
+    S.month_key("registered_at"), S.month_key("a.acked_at") + " = " + S.month_key("registered_at")
+)
+
 _REPAIR_AGGS = """count(*) AS total, count(*) FILTER (WHERE status = '01') AS pending,
        count(*) FILTER (WHERE status IS NOT NULL AND status NOT IN ('01', '12')) AS in_progress,
        count(*) FILTER (WHERE status = '12') AS done, avg(repair_hours) AS mean_repair_hours,
@@ -654,19 +726,23 @@ SELECT period_key, org_id, channel, impact_code AS impact, {_REPAIR_AGGS}
 FROM ({_REPAIR_ROWS}) r GROUP BY period_key, org_id, channel, impact_code
 """
 
-_TASK_ROWS = f"""
-SELECT {S.month_key('t.scheduled_at')} AS period_key, t.crew_id, c.parent_id AS crew_parent,
+
+def _task_rows_sql(period: str, windows: str = "") -> str:
+    return f"""
+SELECT {period} AS period_key, t.crew_id, c.parent_id AS crew_parent,
        CASE WHEN t.kind = 'maintenance' THEN 2 ELSE 1 END AS kind,
        CASE WHEN t.kind = 'maintenance' THEN t.status = '01' ELSE t.status = '02' END AS is_pending,
        CASE WHEN t.kind = 'maintenance' THEN t.status = '02' ELSE t.status IN ('01', '03') END AS is_progress,
        CASE WHEN t.kind = 'maintenance' THEN t.status = '03' ELSE t.status = '04' END AS is_done
-FROM crew_tasks t LEFT JOIN org_units c ON t.crew_id = c.org_id
+FROM crew_tasks t LEFT JOIN org_units c ON t.crew_id = c.org_id {windows}
 WHERE t.kind IN ('maintenance', 'inspection_indoor', 'inspection_outdoor') AND t.scheduled_at IS NOT NULL
 """
 
-WORK_ORDER_REPORT_SQL = f"""
+
+def _report_sql(task_rows: str, repair_rows: str) -> str:
+    return f"""
 WITH RECURSIVE {S.CLOSURE},
-tasks AS ({_TASK_ROWS}),
+tasks AS ({task_rows}),
 task_units AS (
   SELECT * FROM {S.credited('tasks', 'crew_parent', levels='3, 4, 5')}
   UNION ALL
@@ -677,7 +753,7 @@ task_stats AS (
          count(*) FILTER (WHERE is_done) AS done, NULL::DOUBLE AS mean_repair_hours,
          NULL::BIGINT AS late_arrivals, NULL::BIGINT AS late_acks
   FROM task_units GROUP BY ALL),
-reps AS ({_REPAIR_ROWS}),
+reps AS ({repair_rows}),
 rep_units AS (
   SELECT * FROM {S.credited('reps', 'org_id', levels='3, 4, 5')}
   UNION ALL
@@ -696,3 +772,25 @@ SELECT a.period_key, a.unit_id AS org_id, u.level AS org_level, a.kind, a.channe
        a.in_progress, a.done, a.mean_repair_hours, a.late_arrivals, a.late_acks
 FROM allrows a LEFT JOIN org_units u ON a.unit_id = u.org_id
 """
+
+
+WORK_ORDER_REPORT_SQL = _report_sql(_task_rows_sql(S.month_key("t.scheduled_at")), _REPAIR_ROWS)
+
+_WINDOWS = """(
+SELECT CAST(d AS DATE) AS run_date, grain, CAST(d - step AS DATE) AS window_start, strftime(d, '%Y%m%d') || grain AS window_key
+FROM range(DATE '2024-01-08', DATE '2025-01-07', INTERVAL 7 DAY) r(d),
+     (VALUES ('day', INTERVAL 1 DAY), ('week', INTERVAL 7 DAY), ('month', INTERVAL 1 MONTH), ('quarter', INTERVAL 3 MONTH),
+             ('half', INTERVAL 6 MONTH), ('year', INTERVAL 12 MONTH)) g(grain, step)) w"""
+
+
+def _in_window(ts: str) -> str:
+    return f"{S.local_date(ts)} >= w.window_start AND {S.local_date(ts)} < w.run_date"
+
+
+_TRAILING_ROWS_SQL = _report_sql(
+    _task_rows_sql("w.window_key", f"JOIN {_WINDOWS} ON {_in_window('t.scheduled_at')}"),
+    _repair_rows_sql("w.window_key", _in_window("a.acked_at"), f"JOIN {_WINDOWS} ON {_in_window('registered_at')}"),
+)
+WORK_ORDER_TRAILING_REPORT_SQL = f"""
+SELECT w.run_date, w.grain, w.window_start, r.* FROM ({_TRAILING_ROWS_SQL}) r JOIN {_WINDOWS} ON r.period_key = w.window_key
+"""

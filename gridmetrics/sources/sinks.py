@@ -11,6 +11,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 JDBC_BATCH_ROWS = 10_000
 
@@ -20,16 +21,36 @@ def write_table(df: DataFrame, name: str) -> None:
     df.write.mode("overwrite").saveAsTable(name)
 
 
-def write_partitioned(df: DataFrame, path: str, partition_col: str = "day") -> None:
-    """Write a day-partitioned table, replacing only the partitions present in `df`."""
+def write_partitioned(df: DataFrame, path: str, *partition_cols: str) -> None:
+    """Write a partitioned table (by day unless told otherwise), replacing only the partitions present in `df`.
+
+    Rows are brought together by partition first, so a partition gets few files;
+    adaptive execution splits one that is too large for a task.
+    """
+    cols = partition_cols or ("day",)
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *cols)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
+        .partitionBy(*cols)
         .parquet(path)
     )
 
 
+def publish(df: DataFrame, path: str, *partition_cols: str) -> DataFrame:
+    """Write the partitions that `df` fills and return what the table then holds, with the columns of `df`."""
+    write_partitioned(df, path, *partition_cols)
+    return read_partitioned(df.sparkSession, path, df.schema).select(*df.columns)
+
+
+# The folder value Spark gives to rows whose partition column is NULL.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+def _partition_value(value) -> str:
+    return NULL_PARTITION if value is None else str(value)
+
+
 def existing_partitions(spark: SparkSession, path: str, partition_col: str = "day") -> set[str]:
     """Values of the partition folders a table already has (a metadata listing, no job)."""
     jvm = spark.sparkContext._jvm
@@ -53,24 +74,24 @@ def replace_partitions(
 
     Partitions with rows in `df` are overwritten in one dynamic-overwrite
     write. A requested partition that already exists but gets no rows is
-    overwritten with an empty result, so stale rows never survive a replay;
+    overwritten with an empty result (None names the partition of NULLs), so stale rows never survive a replay;
     only then is `df` materialised once (checkpointed) to learn which
     partitions it fills. Other partitions are untouched.
     """
-    wanted = {str(v) for v in values}
+    wanted = {_partition_value(v) for v in values}
     stale = wanted & existing_partitions(spark, path, partition_col)
     if stale:
         df = df.checkpoint()
     write_partitioned(df, path, partition_col)
     if not stale:
         return
-    present = {str(r[0]) for r in df.select(partition_col).distinct().collect()}
+    present = {_partition_value(r[0]) for r in df.select(partition_col).distinct().collect()}
     empty = df.drop(partition_col).limit(0)
     for value in sorted(stale - present):
         empty.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{partition_col}={value}")
 
 
-def read_partitioned(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+def read_partitioned(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     reader = spark.read.option("basePath", path)
     if schema:
         reader = reader.schema(schema)
