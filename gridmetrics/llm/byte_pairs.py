@@ -12,6 +12,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
+import struct
 from collections.abc import Iterator
 from heapq import heappop, heappush
 
@@ -32,73 +33,61 @@ SPLIT = (
 #: Encoded pieces kept in memory, and the length up to which they are kept.
 CACHED_PIECES, CACHED_BYTES = 300_000, 64
 GROUP_BITS = 8
-
-
-class RankQueue:
-    """Positions by merge rank; pop() gives the leftmost position of the lowest rank."""
-
-    def __init__(self) -> None:
-        self.filled_groups = 0
-        self.filled: dict[int, int] = {}
-        self.buckets: dict[int, list[int]] = {}
-
-    def push(self, rank: int, position: int) -> None:
-        bucket = self.buckets.get(rank)
-        if bucket:
-            heappush(bucket, position)
-            return
-        self.buckets[rank] = [position]
-        group = rank >> GROUP_BITS
-        self.filled[group] = self.filled.get(group, 0) | 1 << (rank & 255)
-        self.filled_groups |= 1 << group
-
-    def pop(self) -> tuple[int, int] | None:
-        if not self.filled_groups:
-            return None
-        group = (self.filled_groups & -self.filled_groups).bit_length() - 1
-        ranks = self.filled[group]
-        lowest = (ranks & -ranks).bit_length() - 1
-        rank = group << GROUP_BITS | lowest
-        bucket = self.buckets[rank]
-        position = heappop(bucket)
-        if not bucket:
-            self.filled[group] = ranks = ranks & (ranks - 1)
-            if not ranks:
-                self.filled_groups &= self.filled_groups - 1
-        return rank, position
+GROUP_MASK = (1 << GROUP_BITS) - 1
 
 
 def merge(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """Token ids of one piece: the pair of lowest rank is merged, the leftmost first, until none is left."""
+    """Token ids of one piece: the pair of lowest rank is merged, the leftmost first, until none is left.
+
+    The queue's two ends stand in the loop itself: most pieces are short, and calls would cost more than their work.
+    """
     if piece in ranks:
         return [ranks[piece]]
     n, get = len(piece), ranks.get
     # ends[i]: where the token that begins at i ends; before[i]: where the token before it begins.
     ends, before = list(range(1, n + 1)), list(range(-1, n - 1))
-    pairs: list[int | None] = [get(piece[i : i + 2]) for i in range(n - 1)] + [None]
-    queue = RankQueue()
-    for i, rank in enumerate(pairs):
-        if rank is not None:
-            queue.push(rank, i)
-    while (entry := queue.pop()) is not None:
-        rank, i = entry
-        if pairs[i] != rank:
-            continue
+    pairs: list[int | None] = [None] * (n + 1)
+    # Positions by rank, the filled buckets of each group of ranks, and the groups that have any.
+    buckets: dict[int, list[int]] = {}
+    filled: dict[int, int] = {}
+    groups = 0
+    changed = range(n - 1)
+    while True:
+        for i in changed:
+            right = ends[i]
+            pairs[i] = rank = get(piece[i : ends[right]]) if right < n else None
+            if rank is None:
+                continue
+            if bucket := buckets.get(rank):
+                heappush(bucket, i)
+                continue
+            buckets[rank] = [i]
+            group = rank >> GROUP_BITS
+            filled[group] = filled.get(group, 0) | 1 << (rank & GROUP_MASK)
+            groups |= 1 << group
+        rank = None
+        while groups:
+            group = (groups & -groups).bit_length() - 1
+            waiting = filled[group]
+            rank = group << GROUP_BITS | (waiting & -waiting).bit_length() - 1
+            bucket = buckets[rank]
+            i = heappop(bucket)
+            if not bucket:
+                filled[group] = waiting = waiting & (waiting - 1)
+                if not waiting:
+                    groups &= groups - 1
+            if pairs[i] == rank:
+                break
+            rank = None
+        if rank is None:
+            break
         right = ends[i]
         pairs[right] = None
         ends[i] = end = ends[right]
         if end < n:
             before[end] = i
-            pairs[i] = rank = get(piece[i : ends[end]])
-            if rank is not None:
-                queue.push(rank, i)
-        else:
-            pairs[i] = None
         left = before[i]
-        if left >= 0:
-            pairs[left] = rank = get(piece[left:end])
-            if rank is not None:
-                queue.push(rank, left)
+        changed = (i, left) if left >= 0 else (i,)
     ids, i = [], 0
     while i < n:
         ids.append(ranks[piece[i : ends[i]]])
@@ -122,7 +111,8 @@ class Codec(dict):
         self.pieces = regex.compile(SPLIT).findall
 
     def __missing__(self, piece: str) -> bytes:
-        ids = np.array(merge(piece.encode(), self.ranks), dtype="<u4").tobytes()
+        merged = merge(piece.encode(), self.ranks)
+        ids = struct.pack(f"<{len(merged)}I", *merged)
         if len(piece) <= CACHED_BYTES:
             if len(self) >= CACHED_PIECES:
                 self.clear()
