@@ -30,7 +30,7 @@ SPLIT = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
-#: Encoded pieces kept in memory, and the length up to which they are kept.
+#: Encoded pieces kept in memory (twice as many at most), and the length up to which they are kept.
 CACHED_PIECES, CACHED_BYTES = 300_000, 64
 GROUP_BITS = 8
 GROUP_MASK = (1 << GROUP_BITS) - 1
@@ -107,14 +107,19 @@ class Codec(dict):
     def __init__(self, ranks: dict[bytes, int]) -> None:
         super().__init__()
         self.ranks = ranks
+        self.older: dict[str, bytes] = {}
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.pieces = regex.compile(SPLIT).findall
 
     def __missing__(self, piece: str) -> bytes:
-        merged = merge(piece.encode(), self.ranks)
-        ids = struct.pack(f"<{len(merged)}I", *merged)
+        ids = self.older.pop(piece, None)
+        if ids is None:
+            merged = merge(piece.encode(), self.ranks)
+            ids = struct.pack(f"<{len(merged)}I", *merged)
         if len(piece) <= CACHED_BYTES:
             if len(self) >= CACHED_PIECES:
+                # pieces still in use come back from here; the others go at the next turn
+                self.older = dict(self)
                 self.clear()
             self[piece] = ids
         return ids
