@@ -48,7 +48,8 @@ class Words:
     """Hashes of all words of some texts, with the line that each word is in.
 
     Lines are counted through all texts; `first_line` has the first one of each
-    text, and `bounds` the first word of each text and the end of the last.
+    text, `bounds` the first word of each text and the end of the last, and
+    `sizes` the bytes of each word.
     """
 
     def __init__(self, texts: Sequence[str | None]) -> None:
@@ -56,7 +57,8 @@ class Words:
         data = np.frombuffer(b"".join(parts), dtype=np.uint8)
         inside = ~WHITE_SPACE[data]
         edges = np.flatnonzero(np.diff(inside, prepend=False))
-        self.hashes = list_hashes(_BYTES[data[inside]], edges[1::2] - edges[::2])
+        self.sizes = edges[1::2] - edges[::2]
+        self.hashes = list_hashes(_BYTES[data[inside]], self.sizes)
         breaks = np.flatnonzero(data == ord("\n"))
         starts = np.cumsum([0, *map(len, parts)])
         self.line = np.searchsorted(breaks, edges[::2])
