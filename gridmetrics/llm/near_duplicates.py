@@ -129,9 +129,17 @@ def near_duplicates(
 
 
 def keep_one_per_group(spark: SparkSession, documents: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without near copies: of each group the one with the smallest id stays, as do rows without id."""
+    """Documents without near copies: of each group the one with the smallest id stays, as do rows without id.
+
+    Rows that repeat the id and text of a document that stays are reduced to one.
+    """
     copies = near_duplicates(documents).where("component_id <> doc_id").select("doc_id")
-    return documents.join(copies, "doc_id", "left_anti").select(*documents.columns)
+    left = documents.join(copies, "doc_id", "left_anti").select(*documents.columns)
+    # Only the texts of repeated ids are brought together, not all of them.
+    repeated = documents.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    once = left.join(repeated, "doc_id", "left_anti").select(*documents.columns)
+    again = left.join(repeated, "doc_id", "left_semi").select(*documents.columns)
+    return once.unionByName(again.dropDuplicates(["doc_id", "text"]))
 
 
 def run_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -66,3 +66,10 @@ def test_one_document_of_each_group_stays(spark):
     assert kept.columns == documents(spark, texts).columns
     assert sorted(r["doc_id"] for r in kept.collect()) == [3, 8, 9]
     assert near.near_duplicates(documents(spark, texts).limit(0)).collect() == []
+
+
+def test_repeated_rows_of_the_kept_document_become_one(spark):
+    rows = documents(spark, {3: words(90, 1), 5: words(90, 1), 8: words(90, 2), None: words(90, 3)})
+    kept = near.keep_one_per_group(spark, rows.unionByName(rows).unionByName(rows.where("doc_id = 3")), "")
+    assert kept.columns == rows.columns
+    assert sorted(r["doc_id"] or 0 for r in kept.collect()) == [0, 0, 3, 8]
