@@ -6,10 +6,12 @@ document at every few words, so a copied item always holds two windows that
 begin at the same word. Fingerprints are looked up by 16-bit blocks: of `radius`
 differing bits, at least one of the four blocks has a quarter at most. A
 passage found in this way counts if it is similar enough to the whole item.
+Of very short items, exact copies are looked for.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from itertools import combinations
 
@@ -20,9 +22,11 @@ from pyspark.sql import functions as F
 
 from gridmetrics.llm.fingerprints import COUNTER_LIMIT, pack_bits, spread_bits
 from gridmetrics.llm.tables import read_texts
-from gridmetrics.llm.words import Words, portions, sequence_hashes
+from gridmetrics.llm.words import Words, normalise, portions, sequence_hashes
 
 SHINGLE_WORDS, SIMILARITY, RADIUS = 5, 0.8, 7
+#: Thai, Lao, Burmese, Khmer, Japanese and Chinese characters.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
 BLOCKS, BLOCK_BITS = 4, 16
 
 
@@ -99,8 +103,18 @@ class Windows:
             yield from zip((starts[window] - self.offset[entry]).tolist(), self.item[entry].tolist(), strict=True)
 
 
+def spaced(text: str | None) -> bytes:
+    """The normalised words with one space around each."""
+    return b" " + b" ".join(normalise(text).split()) + b" "
+
+
 class Benchmark:
-    """Items ready for the search. Items of fewer words than a shingle have no similarity and are left out."""
+    """Items ready for the search.
+
+    Items of fewer words than a shingle have no similarity; exact copies of
+    them are looked for. They begin and end with whole words, except in scripts
+    without spaces, where an item can stand anywhere in a sentence.
+    """
 
     def __init__(self, texts: list[str], radius: int = RADIUS) -> None:
         words = Words(texts)
@@ -111,12 +125,21 @@ class Benchmark:
             if len(words) >= SHINGLE_WORDS:
                 by_length.setdefault(window_length(len(words)), []).append((k, words))
         self.windows = [Windows(length, items, radius) for length, items in by_length.items()]
+        self.short = {
+            k: spaced(text).strip() if UNSPACED.search(text) else spaced(text)
+            for k, (text, words) in enumerate(zip(texts, self.words, strict=True))
+            if 0 < len(words) < SHINGLE_WORDS
+        }
 
     def search(self, texts: list[str | None]) -> list[dict[int, float]]:
         """For each text the items it contains, with their similarity."""
         found: list[dict[int, float]] = [{} for _ in texts]
         for part in portions([len(text or "") for text in texts]):
-            self._search(Words(texts[part]), found[part])
+            own = found[part]
+            self._search(Words(texts[part]), own)
+            if self.short:
+                for text, items in zip(map(spaced, texts[part]), own, strict=True):
+                    items.update((k, 1.0) for k, item in self.short.items() if item in text)
         return found
 
     def _search(self, documents: Words, found: list[dict[int, float]]) -> None:

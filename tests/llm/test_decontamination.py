@@ -13,3 +13,10 @@ def test_copied_and_slightly_changed_items_are_found(spark):
     found = documents(spark, texts).select("doc_id", decontamination.benchmark_passages(benchmark).alias("f")).collect()
     got = {row["doc_id"]: row["f"]["items"] for row in found}
     assert got == dict.fromkeys(ODD, []) | {100 + k: [k] for k in items} | {200: [9], 201: [], 202: []}
+
+
+def test_exact_copies_of_short_items_are_found():
+    """The items and texts are made up."""
+    index = decontamination.Benchmark(["Boil the kettle", "三角形の内角の和は何度ですか", " ", words(30, 1)])
+    texts = ["First boil\nthe kettle, then wait", "boil the kettles", "問題:三角形の内角の和は何度ですか。答え", None, "", words(30, 1)]
+    assert [sorted(own) for own in index.search(texts)] == [[0], [], [1], [], [], [3]]
