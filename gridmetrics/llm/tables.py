@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridmetrics.sources.tables import table_path
 from gridmetrics.sources.workspace import new_work_path
@@ -21,3 +22,9 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = new_work_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def among(key: str, most: int, total: int) -> Column:
+    """Chooses about `most` of `total` rows by a hash of their key, or all rows if there are no more than that."""
+    share = min(most, total) * (1 << 64) // max(total, 1)
+    return F.xxhash64(key) < F.lit(share - (1 << 63)) if most < total else F.lit(True)
