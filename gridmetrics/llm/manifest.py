@@ -23,15 +23,14 @@ FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 TOP = "top"
 
 CLIMB = """
-WITH RECURSIVE climb(node, lane, leaves, siblings, subroot) AS (
-  SELECT node, lane, leaves, '', subroot FROM {runs}
+WITH RECURSIVE climb(start, node, lane, folded, siblings, subroot) AS (
+  SELECT node, node, lane, folded, X'', subroot FROM {runs}
   UNION ALL
-  SELECT up.parent, climb.lane,
-         transform(leaves, leaf -> named_struct(
-             'doc_id', leaf.doc_id, 'leaf', leaf.leaf, 'folded', sha2(concat(up.before, leaf.folded, up.after), 256))),
-         concat(siblings, up.before, up.after), coalesce(climb.subroot, up.subroot)
+  SELECT climb.start, up.parent, climb.lane,
+         transform(folded, digest -> sha2(concat(up.before, digest, up.after), 256)),
+         concat(siblings, unhex(concat(up.before, up.after))), coalesce(climb.subroot, up.subroot)
   FROM climb JOIN {links} up ON climb.node = up.node AND climb.lane = up.lane)
-SELECT leaves, siblings, coalesce(subroot, {root}) AS subroot FROM climb WHERE node = {top}
+SELECT start, folded, lower(hex(siblings)) AS siblings, coalesce(subroot, {root}) AS subroot FROM climb WHERE node = {top}
 """
 
 
@@ -187,22 +186,23 @@ def merkle_manifest(documents: DataFrame, received: str = "text") -> DataFrame:
     lanes = F.explode(F.sequence("low", "high")).alias("lane")
     links = stored(_all(links + upper).select("node", "parent", "before", "after", "subroot", lanes), "tree-links")
     fold = F.expr(
-        f"""transform(members, (own, at) -> named_struct('doc_id', own.doc_id, 'leaf', own.leaf, 'folded', if(alone, own.folded,
-           sha2(concat(array_join(slice(members.leaf, 1, at), ''), own.folded,
-                       array_join(slice(members.leaf, at + 2, {FAN_OUT}), '')), 256))))"""
+        f"""transform(members, (own, at) -> if(alone, own.folded, sha2(concat(array_join(slice(members.leaf, 1, at), ''), own.folded,
+                                                                         array_join(slice(members.leaf, at + 2, {FAN_OUT}), '')), 256)))"""
     )
-    runs = nodes.select("node", "lane", fold.alias("leaves"), F.lit(None).cast("string").alias("subroot"))
+    runs = nodes.select("node", "lane", fold.alias("folded"), F.lit(None).cast("string").alias("subroot"))
     with _any_number_of_rows(documents.sparkSession):
         climbed = stored(
             documents.sparkSession.sql(CLIMB, runs=runs, links=links, root=digest, top=top), "climbed"
         )
-    own = F.array_join(F.expr("filter(leaves.leaf, (other, k) -> k <> at)"), "")
-    return climbed.select("*", F.posexplode("leaves").alias("at", "one")).select(
-        "one.doc_id",
-        "one.leaf",
+    others = F.array_join(F.expr("filter(members.leaf, (other, k) -> k <> at)"), "")
+    folded = F.col("folded")[F.col("at")]
+    joined = climbed.join(nodes.select("node", "members"), F.col("start") == F.col("node"))
+    return joined.select("*", F.posexplode("members").alias("at", "own")).select(
+        "own.doc_id",
+        "own.leaf",
         "subroot",
         F.lit(digest).alias("root"),
-        F.concat(own, "siblings").alias("siblings"),
-        F.col("one.folded").alias("folded_root"),
-        (F.col("one.folded") == digest).alias("verified"),
+        F.concat(others, "siblings").alias("siblings"),
+        folded.alias("folded_root"),
+        (folded == digest).alias("verified"),
     )
