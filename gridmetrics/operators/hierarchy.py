@@ -9,6 +9,7 @@ whose unit is NULL or not in the tree count at the root only.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,10 +22,18 @@ MAX_BROADCAST_UNITS = 200_000
 
 # Per session and tree plan: what the tree held, whether it is small enough to broadcast, and its closure.
 _TREES: dict = {}
+# The same for each register that a job has read, so that a job looks at it once, however many lookups it makes.
+_READ: WeakKeyDictionary = WeakKeyDictionary()
 
 
 def _tree(orgs: DataFrame) -> dict:
-    """The tree as it is now; what was kept of an older state of the register is dropped."""
+    """The tree as it was read; what was kept of an older state of the register is dropped."""
+    if orgs not in _READ:
+        _READ[orgs] = _look_at(orgs)
+    return _READ[orgs]
+
+
+def _look_at(orgs: DataFrame) -> dict:
     key = (id(orgs.sparkSession), orgs.semanticHash())
     content = F.xxhash64("org_id", "level", "parent_id").cast("decimal(38,0)")
     units, digest = orgs.agg(F.count("*"), F.sum(content)).first()

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridmetrics.functions.codes import ROOT_ORG, area_codes
-from gridmetrics.operators.hierarchy import credit_units
+from gridmetrics.operators.rollups import roll_up, roll_up_entities
 
 
 def unit_area_measures(
@@ -33,40 +33,25 @@ def unit_area_measures(
     """Measures per (keys, unit_id, area_code).
 
     `area` is an array column of the segments each fact counts in. `flags` are
-    counted (as distinct `distinct_col` values when given, else as rows);
-    `sums` are added. Facts are reduced to one row per entity and unit before
-    the final count, so distinct counts stay exact up the tree.
+    counted (as distinct `distinct_col` values when given, else as rows); `sums`
+    are added. Facts are added up per unit before they climb the tree.
     """
-    flags = dict(flags or {})
-    sums = dict(sums or {})
-    cols = [F.col(k) for k in keys] + [
-        F.col(unit_col).alias("_unit"),
-        area.alias("_areas"),
-    ]
-    if crew_col is not None:
-        cols.append(F.col(crew_col).alias("_crew"))
-    if distinct_col is not None:
-        cols.append(F.col(distinct_col).alias("_entity"))
-    cols += [c.cast("int").alias(n) for n, c in flags.items()]
-    cols += [c.alias(n) for n, c in sums.items()]
-    credited = credit_units(
-        facts.select(*cols),
-        orgs,
-        "_unit",
-        levels=levels,
-        crew_col="_crew" if crew_col is not None else None,
-        root=root,
-        closure=closure,
-    ).withColumn("area_code", F.explode("_areas"))
-    group = [*keys, "unit_id", "area_code"]
-    if distinct_col is not None:
-        credited = credited.groupBy(*group, "_entity").agg(
-            *[F.max(n).alias(n) for n in flags], *[F.sum(n).alias(n) for n in sums]
-        )
-    return credited.groupBy(*group).agg(
-        *[F.coalesce(F.sum(n), F.lit(0)).cast("bigint").alias(n) for n in flags],
-        *[F.sum(n).alias(n) for n in sums],
+    flags, sums = dict(flags or {}), dict(sums or {})
+    place = {"_unit": F.col(unit_col), "_areas": area} | ({"_crew": F.col(crew_col)} if crew_col is not None else {})
+    entity = {"_entity": F.col(distinct_col)} if distinct_col is not None else {}
+    rows = facts.select(
+        *keys, *(c.alias(n) for n, c in (place | entity | sums).items()), *(c.cast("int").alias(n) for n, c in flags.items())
     )
+    credit = {"unit_col": "_unit", "levels": levels, "crew_col": "_crew" if crew_col is not None else None, "root": root, "closure": closure}
+    measures = {n: F.col(n) for n in (*flags, *sums)}
+    if distinct_col is None:
+        out = roll_up(rows, orgs, keys, list(place), measures, areas=F.col("_areas"), **credit)
+        counted = {n: F.coalesce(n, F.lit(0)).cast("bigint").alias(n) for n in flags}
+    else:
+        entities = {f"_{n}": (n, 1) for n in flags}
+        out = roll_up_entities(rows, orgs, keys, "_entity", list(place), measures, entities, areas=F.col("_areas"), **credit)
+        counted = {n: F.col(f"_{n}").cast("bigint").alias(n) for n in flags}
+    return out.select(*keys, "unit_id", "area_code", *counted.values(), *sums)
 
 
 def dense_spine(

@@ -25,12 +25,12 @@ QUANTILE_ACCURACY = 10_000
 
 def approx_distinct_customers_affected(customer_rows: DataFrame, orgs: DataFrame, root: str = ROOT_ORG) -> DataFrame:
     """Estimated distinct customers out of supply per local month and unit (itself and descendants)."""
-    facts = customer_rows.select(
-        month_key(local_date("off_at")).alias("period_key"), "org_id", "customer_no"
-    ).distinct()
-    credited = credit_units(facts, orgs, "org_id", root=root)
-    return credited.groupBy("period_key", F.col("unit_id").alias("org_id")).agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("customer_no", DISTINCT_LG_K)).cast("double").alias("customers")
+    own = customer_rows.groupBy(month_key(local_date("off_at")).alias("period_key"), "org_id").agg(
+        F.hll_sketch_agg("customer_no", DISTINCT_LG_K).alias("sketch")
+    )
+    # One sketch per unit climbs the tree, where sketches merge.
+    return credit_units(own, orgs, "org_id", root=root).groupBy("period_key", F.col("unit_id").alias("org_id")).agg(
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).cast("double").alias("customers")
     )
 
 

@@ -7,7 +7,7 @@ the on/off flag). Classes: 1 fault, 2 planned, 3 temporary, 0 other.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridmetrics.functions.codes import (
@@ -20,6 +20,7 @@ from gridmetrics.functions.codes import (
 from gridmetrics.functions.time import local_date
 from gridmetrics.functions.periods import month_key
 from gridmetrics.operators.hierarchy import credit_units, org_closure, unit_names
+from gridmetrics.operators.rollups import roll_up_entities
 from gridmetrics.plans import sqlparts as S
 from gridmetrics.sources.tables import distinct_events, read_table
 
@@ -193,41 +194,34 @@ def feeder_outage_totals(classified: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- unit daily totals
 
 
-def _entity_class_stats(credited: DataFrame, keys: list[str]) -> DataFrame:
-    """Per unit group and entity: outage count, hours and energy for all classes (0) and each class."""
-    aggs = []
+def _class_sums() -> dict[str, Column]:
+    """Per row: outages, hours and energy of all classes (0) and of each class."""
+    sums = {}
     for c in (0,) + OUTAGE_CLASSES:
         is_c = F.lit(True) if c == 0 else F.col("class") == c
-        aggs += [
-            F.sum(F.when(is_c, F.col("n")).otherwise(0)).alias(f"n{c}"),
-            F.sum(F.when(is_c, F.col("h"))).alias(f"h{c}"),
-            F.sum(F.when(is_c, F.col("e")).otherwise(0.0)).alias(f"e{c}"),
-        ]
-    return credited.groupBy(*keys, "entity_key").agg(*aggs)
+        sums |= {
+            f"outages{c}": F.when(is_c, 1).otherwise(0),
+            f"hours{c}": F.when(is_c, F.col("duration")),
+            f"energy{c}": F.when(is_c, F.col("lost_energy")).otherwise(0.0),
+        }
+    return sums
 
 
-def _unit_class_rows(per_entity: DataFrame, keys: list[str], with_energy: bool = True) -> DataFrame:
+#: Entities with one outage or more of a class, and with two or more.
+_CLASS_COUNTS = {
+    f"{name}{c}": (f"outages{c}", least) for c in (0,) + OUTAGE_CLASSES for name, least in (("affected", 1), ("repeated", 2))
+}
+
+
+def _class_rows(units: DataFrame, keys: list[str], with_energy: bool = True) -> DataFrame:
     """Unit totals per class, stacked as rows with class 0 meaning all classes."""
-    aggs = []
-    for c in (0,) + OUTAGE_CLASSES:
-        aggs += [
-            F.sum(f"n{c}").alias(f"outages{c}"),
-            F.coalesce(F.sum(f"h{c}"), F.lit(0.0)).alias(f"hours{c}"),
-            F.sum(f"e{c}").alias(f"energy{c}"),
-            F.count_if(F.col(f"n{c}") >= 1).alias(f"affected{c}"),
-            F.count_if(F.col(f"n{c}") >= 2).alias(f"repeated{c}"),
-        ]
-    units = per_entity.groupBy(*keys).agg(*aggs)
     fields = ["outages", "hours"] + (["energy"] if with_energy else []) + ["affected", "repeated"]
-    stacked = F.explode(
-        F.array(
-            *[
-                F.struct(F.lit(c).alias("class"), *[F.col(f"{m}{c}").alias(m) for m in fields])
-                for c in (0,) + OUTAGE_CLASSES
-            ]
-        )
-    )
-    return units.select(*keys, stacked.alias("_r")).select(*keys, "_r.*")
+
+    def field(name: str, c: int) -> Column:
+        return (F.coalesce(f"hours{c}", F.lit(0.0)) if name == "hours" else F.col(f"{name}{c}")).alias(name)
+
+    rows = F.array(*(F.struct(F.lit(c).alias("class"), *(field(m, c) for m in fields)) for c in (0,) + OUTAGE_CLASSES))
+    return units.select(*keys, F.inline(rows))
 
 
 def org_reliability_daily(
@@ -240,8 +234,7 @@ def org_reliability_daily(
     """Daily reliability per unit, area segment, entity kind and class.
 
     Levels 3-5 count facts by unit and ancestors, crews by the fact's crew.
-    Facts are first reduced to one row per entity and unit, so affected and
-    repeat counts are distinct entities at every level.
+    Affected and repeat counts are distinct entities at every level; a NULL id is no entity.
     """
     areas = transformers.select(F.col("transformer_id").alias("_tid"), F.col("area").alias("_area"))
     tx = transformer_rows.select(
@@ -266,20 +259,11 @@ def org_reliability_daily(
         "duration",
         "lost_energy",
     )
-    facts = (
-        tx.unionByName(cust)
-        .groupBy("day", "entity", "entity_key", "org_id", "crew_id", "area", "class")
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.sum("duration").alias("h"),
-            F.sum("lost_energy").alias("e"),
-        )
-    )
-    credited = credit_units(facts, orgs, "org_id", levels=(3, 4, 5), crew_col="crew_id", root=root)
-    credited = credited.withColumn("area_code", F.explode(area_codes("area")))
-    keys = ["day", "unit_id", "area_code", "entity"]
-    per_entity = _entity_class_stats(credited, keys)
-    out = _unit_class_rows(per_entity, keys)
+    units = roll_up_entities(
+        tx.unionByName(cust), orgs, ["day", "entity"], "entity_key", ["org_id", "crew_id", "area"], _class_sums(), _CLASS_COUNTS,
+        areas=area_codes("area"), unit_col="org_id", levels=(3, 4, 5), crew_col="crew_id", root=root,
+    )
+    out = _class_rows(units, ["day", "unit_id", "area_code", "entity"])
     return out.select(
         "day",
         F.col("unit_id").alias("org_id"),
@@ -296,14 +280,11 @@ def org_reliability_daily(
 
 def org_feeder_reliability_daily(feeder_rows: DataFrame, orgs: DataFrame, root: str = ROOT_ORG) -> DataFrame:
     """Daily feeder reliability per unit (itself and descendants) and class; no area split."""
-    facts = (
-        feeder_rows.withColumn("entity_key", F.col("line_id"))
-        .groupBy("day", "entity_key", "org_id", "class")
-        .agg(F.count(F.lit(1)).alias("n"), F.sum("duration").alias("h"), F.lit(0.0).alias("e"))
+    units = roll_up_entities(
+        feeder_rows.select("day", "line_id", F.col("org_id").alias("own_id"), "class", "duration", "lost_energy"),
+        orgs, ["day"], "line_id", ["own_id"], _class_sums(), _CLASS_COUNTS, unit_col="own_id", root=root,
     )
-    credited = credit_units(facts, orgs, "org_id", root=root)
-    keys = ["day", "unit_id"]
-    out = _unit_class_rows(_entity_class_stats(credited, keys), keys, with_energy=False)
+    out = _class_rows(units, ["day", "unit_id"], with_energy=False)
     return out.select(
         "day", F.col("unit_id").alias("org_id"), "class", "outages", "hours", "affected", "repeated"
     )
@@ -313,30 +294,22 @@ def repeat_outage_transformers_monthly(
     transformer_rows: DataFrame, orgs: DataFrame, root: str = ROOT_ORG
 ) -> DataFrame:
     """Transformers out, and out twice or more, within each local month: distinct over the month."""
-    facts = (
-        transformer_rows.withColumn("period_key", month_key(local_date("off_at")))
-        .groupBy("period_key", "transformer_id", "org_id", "area")
-        .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("class") == 1).alias("nf"))
-    )
-    credited = credit_units(facts, orgs, "org_id", root=root).withColumn(
-        "area_code", F.explode(area_codes("area"))
-    )
-    per_tx = credited.groupBy("period_key", "unit_id", "area_code", "transformer_id").agg(
-        F.sum("n").alias("n"), F.sum("nf").alias("nf")
-    )
-    return per_tx.groupBy("period_key", "unit_id", "area_code").agg(
-        F.sum("n").alias("outages"),
-        F.count(F.lit(1)).alias("affected"),
-        F.count_if(F.col("n") >= 2).alias("repeated"),
-        F.count_if(F.col("nf") >= 2).alias("fault_repeated"),
-    ).select(
-        "period_key",
-        F.col("unit_id").alias("org_id"),
-        "area_code",
-        "outages",
-        "affected",
-        "repeated",
-        "fault_repeated",
+    units = roll_up_entities(
+        transformer_rows.select(
+            month_key(local_date("off_at")).alias("period_key"), "transformer_id", F.col("org_id").alias("own_id"), "area", "class"
+        ),
+        orgs,
+        ["period_key"],
+        "transformer_id",
+        ["own_id", "area"],
+        {"outages": F.lit(1), "faults": F.when(F.col("class") == 1, 1).otherwise(0)},
+        {"affected": ("outages", 1), "repeated": ("outages", 2), "fault_repeated": ("faults", 2)},
+        areas=area_codes("area"),
+        unit_col="own_id",
+        root=root,
+    )
+    return units.select(
+        "period_key", F.col("unit_id").alias("org_id"), "area_code", "outages", "affected", "repeated", "fault_repeated"
     )
 
 
@@ -578,7 +551,7 @@ def _unit_stats_sql(facts: str, keys: str, energy: bool) -> str:
     grid AS (SELECT p.*, c.class FROM present p CROSS JOIN (VALUES (0), (1), (2), (3)) c(class)),
     stats AS (
         SELECT {keys}, class, sum(n) AS outages, COALESCE(sum(h), 0.0) AS hours, {en}
-               count(*) AS affected, count(*) FILTER (WHERE n >= 2) AS repeated
+               count(entity_key) AS affected, count(entity_key) FILTER (WHERE n >= 2) AS repeated
         FROM per_entity GROUP BY ALL
     )
     SELECT g.*, COALESCE(s.outages, 0) AS outages, COALESCE(s.hours, 0.0) AS hours,
@@ -618,8 +591,8 @@ seg AS (SELECT u.*, a.area_code FROM units u JOIN (VALUES (1), (2), (3)) a(area_
 per_tx AS (SELECT period_key, unit_id, area_code, transformer_id, count(*) AS n,
                   count(*) FILTER (WHERE class = 1) AS nf
            FROM seg GROUP BY ALL)
-SELECT period_key, unit_id AS org_id, area_code, sum(n) AS outages, count(*) AS affected,
-       count(*) FILTER (WHERE n >= 2) AS repeated, count(*) FILTER (WHERE nf >= 2) AS fault_repeated
+SELECT period_key, unit_id AS org_id, area_code, sum(n) AS outages, count(transformer_id) AS affected,
+       count(transformer_id) FILTER (WHERE n >= 2) AS repeated, count(transformer_id) FILTER (WHERE nf >= 2) AS fault_repeated
 FROM per_tx GROUP BY ALL
 """
 

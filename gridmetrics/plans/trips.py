@@ -12,6 +12,7 @@ from gridmetrics.functions.codes import ROOT_ORG, area_codes
 from gridmetrics.functions.periods import month_key
 from gridmetrics.functions.time import local_date
 from gridmetrics.operators.hierarchy import credit_units, org_closure, parent_of
+from gridmetrics.operators.rollups import roll_up
 from gridmetrics.operators.scorecards import unit_area_measures
 from gridmetrics.plans import sqlparts as S
 from gridmetrics.sources.tables import distinct_events, read_table
@@ -43,12 +44,11 @@ def tripped_switches_ytd(events: DataFrame, devices: DataFrame, orgs: DataFrame,
     distinct count is a running sum and no set of switches is carried along.
     """
     t = trips(events, devices).where(F.year("day") == year)
-    credited = credit_units(t.select("device_id", "day", "org_id"), orgs, "org_id", root=root)
-    per_switch = credited.groupBy("unit_id", "device_id").agg(
-        F.min("day").alias("first_day"),
-    )
+    # One row per switch, and one per unit and day, climb the tree.
+    own = t.groupBy("org_id", "device_id").agg(F.min("day").alias("first_day"))
+    per_switch = credit_units(own, orgs, "org_id", root=root).groupBy("unit_id", "device_id").agg(F.min("first_day").alias("first_day"))
     firsts = per_switch.groupBy("unit_id", F.col("first_day").alias("day")).agg(F.count(F.lit(1)).alias("_new"))
-    daily = credited.groupBy("unit_id", "day").agg(F.count(F.lit(1)).alias("_trips"))
+    daily = roll_up(t, orgs, ["day"], ["org_id"], {"_trips": F.lit(1)}, unit_col="org_id", root=root)
     year_end = F.make_date(F.lit(year), F.lit(12), F.lit(31))
     spine = daily.groupBy("unit_id").agg(F.min("day").alias("_start")).select(
         "unit_id", F.explode(F.sequence("_start", year_end)).alias("day")
@@ -66,8 +66,7 @@ def tripped_switches_ytd(events: DataFrame, devices: DataFrame, orgs: DataFrame,
 def trip_period_comparison(events: DataFrame, devices: DataFrame, orgs: DataFrame, year: int = YEAR, root: str = ROOT_ORG) -> DataFrame:
     """Monthly trips per unit beside the previous month and the same month a year earlier."""
     t = trips(events, devices)
-    credited = credit_units(t.select("period_key", "org_id"), orgs, "org_id", root=root)
-    monthly = credited.groupBy("unit_id", "period_key").agg(F.count(F.lit(1)).alias("trips"))
+    monthly = roll_up(t, orgs, ["period_key"], ["org_id"], {"trips": F.lit(1)}, unit_col="org_id", root=root)
     active = monthly.where(F.col("period_key").startswith(str(year))).select("unit_id").distinct()
     months = [f"{year}{m:02d}" for m in range(1, 13)]
     spine = active.select("unit_id", F.explode(F.array(*[F.lit(m) for m in months])).alias("period_key"))
