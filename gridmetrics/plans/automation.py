@@ -70,9 +70,44 @@ def _breaker_attrs(devices: DataFrame, key: str, flagged: bool) -> DataFrame:
     )
 
 
-def _source(events: DataFrame, source: str, columns: tuple = ("event_id", "device_id", "ts", "status", "message")) -> DataFrame:
-    """Distinct events of one source, carrying only the columns the details use."""
-    return distinct_events(events.where(F.col("source") == source).select(*columns))
+# Columns of the log that every detail may use; the message itself is read for what it says, and only faults keep it.
+EVENT_COLUMNS = ("event_id", "channel_id", "device_id", "ts", "status")
+
+
+def _message_facts() -> dict[str, tuple[tuple[str, ...], Column]]:
+    """What the details take from a message, and the sources that have it."""
+    msg = F.col("message")
+    outcome = F.when(msg.contains(AUTOMATION_SUCCEEDED), "succeeded").when(msg.contains(AUTOMATION_STARTED), "started")
+    return {
+        "third": (("command",), token("message", 3)),
+        "fourth": (("command", "signal_change", "soe"), token("message", 4)),
+        "last": (("signal_change",), last_token("message")),
+        "outcome": (("automation",), outcome),
+        "text": (("accident",), msg),
+    }
+
+
+def event_facts(events: DataFrame) -> DataFrame:
+    """The log read once for all details: each event once, with what its source's message says in typed columns.
+
+    The result can stand in for the raw log in every function here.
+    """
+    facts = _message_facts()
+    sources = {source for owners, _ in facts.values() for source in owners} | {"link"}
+    said = (F.when(F.col("source").isin(*owners), value).alias(name) for name, (owners, value) in facts.items())
+    return distinct_events(events.where(F.col("source").isin(*sources)).select("source", *EVENT_COLUMNS, *said))
+
+
+def _source(events: DataFrame, source: str, *columns: str) -> DataFrame:
+    """Each event of one source once, from the raw log or from its facts.
+
+    Facts replace the message before copies are dropped, so no text is moved for it.
+    """
+    own = events.where(F.col("source") == source)
+    if "message" not in events.columns:
+        return own.select("event_id", *columns)
+    facts = _message_facts()
+    return distinct_events(own.select("event_id", *(facts[c][1].alias(c) if c in facts else c for c in columns)))
 
 
 # ---------------------------------------------------------------- control, automation, faults
@@ -80,7 +115,8 @@ def _source(events: DataFrame, source: str, columns: tuple = ("event_id", "devic
 
 def control_outcomes(events: DataFrame, devices: DataFrame, position: int = 3, flagged: bool = False) -> DataFrame:
     """Remote-control commands on registered breakers with close and success flags."""
-    cmd = _source(events, "command").withColumn("_tok", token("message", position))
+    said = {3: "third", 4: "fourth"}[position]
+    cmd = _source(events, "command", "device_id", "ts", said).withColumnRenamed(said, "_tok")
     cmd = cmd.where(F.col("_tok").isin(list(CONTROL_TOKENS)))
     joined = cmd.join(_breaker_attrs(devices, "device_id", flagged), F.col("device_id") == F.col("_bkey"), "inner")
     return joined.select(
@@ -92,20 +128,18 @@ def control_outcomes(events: DataFrame, devices: DataFrame, position: int = 3, f
 
 def automation_events(events: DataFrame, devices: DataFrame, flagged: bool = False) -> DataFrame:
     """Feeder-automation log entries of registered breakers: 'succeeded' or 'started'."""
-    msg = F.col("message")
-    outcome = F.when(msg.contains(AUTOMATION_SUCCEEDED), "succeeded").when(msg.contains(AUTOMATION_STARTED), "started")
-    log = _source(events, "automation").withColumn("outcome", outcome).where(F.col("outcome").isNotNull())
+    log = _source(events, "automation", "device_id", "ts", "outcome").where(F.col("outcome").isNotNull())
     joined = log.join(_breaker_attrs(devices, "device_id", flagged), F.col("device_id") == F.col("_bkey"), "inner")
     return joined.select("event_id", "breaker_id", "ts", "line_id", "org_id", "crew_id", "area", "outcome")
 
 
 def line_faults(events: DataFrame, devices: DataFrame, flagged: bool = False) -> DataFrame:
     """Line faults attributed to the breaker (and its feeder) owning the faulted signal."""
-    acc = _source(events, "accident")
+    acc = _source(events, "accident", "device_id", "ts", "text")
     joined = acc.join(_breaker_attrs(devices, "signal_id", flagged), F.col("device_id") == F.col("_bkey"), "inner")
     return joined.select(
         "event_id", "ts", F.col("device_id").alias("signal_id"), "breaker_id",
-        "line_id", "org_id", "crew_id", "area", "message",
+        "line_id", "org_id", "crew_id", "area", F.col("text").alias("message"),
     )
 
 
@@ -138,19 +172,18 @@ def signal_soe_matches(
     the earliest one at or after it. Only those two can be nearest, so no pairs
     are enumerated, however many events a signal has.
     """
-    changes = _source(events, "signal_change").where(F.col("status").isin(list(CHANGE_STATUSES)))
-    records = _source(events, "soe")
+    said = "fourth" if flagged else "last"
+    changes = _source(events, "signal_change", "device_id", "ts", "status", said).where(F.col("status").isin(list(CHANGE_STATUSES)))
+    records = _source(events, "soe", "device_id", "ts", "fourth" if flagged else "status")
+    change_action = F.col(said)
     actions = list(SOE_ACTIONS.values())
     if flagged:
-        change_action = token("message", 4)
-        record_action = token("message", 4)
         record_keys = [a + SOE_SUFFIX for a in actions]
-        records = records.withColumn("_key", record_action).where(F.col("_key").isin(record_keys))
+        records = records.withColumn("_key", F.col("fourth")).where(F.col("_key").isin(record_keys))
         candidates = F.filter(
             F.array(*[F.lit(k) for k in record_keys]), lambda k: k.startswith(change_action)
         )
     else:
-        change_action = last_token("message")
         status = F.col("status")
         mapping = F.when(status == 0, F.lit(SOE_ACTIONS[0])).when(status == 1, F.lit(SOE_ACTIONS[1]))
         records = records.withColumn("_key", mapping).where(F.col("_key").isNotNull())
@@ -268,7 +301,7 @@ def signal_soe_match_per_signal(events: DataFrame, devices: DataFrame, flagged:
 
 def link_events(events: DataFrame, devices: DataFrame, flagged: bool = False) -> DataFrame:
     """Distinct online/offline link events of registered terminals."""
-    link = _source(events, "link", ("event_id", "channel_id", "ts", "status")).where(
+    link = _source(events, "link", "channel_id", "ts", "status").where(
         F.col("status").isin(ONLINE_STATUS, OFFLINE_STATUS)
     )
     term = terminals(devices, flagged).select(F.col("channel_id").alias("_ch"), F.col("device_id").alias("terminal_id"))
@@ -606,6 +639,7 @@ def automation_details(
         )
         return details
     position = 4 if flagged else 3
+    events = event_facts(events).checkpoint()
     links = link_events(events, devices, flagged)
     availability = terminal_availability(links, grain, span).withColumn("period_key", period_key("pstart", grain))
     details = {
@@ -624,9 +658,9 @@ def automation_details(
 def automation_report(events, devices, feeder_lines, orgs, grains=("month",), span=SPAN, flagged: bool = False) -> DataFrame:
     """Both scorecards side by side per grain, period, unit and area.
 
-    The event details, which do not depend on the grain, are materialised once
-    (checkpointed to the shared checkpoint folder) and feed both scorecards of
-    every grain, so the event log is read once per job.
+    The event log is read once per job, into typed facts. The event details, which
+    do not depend on the grain, are built from these and checkpointed too; they
+    feed both scorecards of every grain.
     """
     out = None
     base = automation_details(events, devices, feeder_lines, grains[0], span, flagged)
@@ -693,6 +727,8 @@ def automation_detail_tables(events, devices, feeder_lines, span=SPAN) -> dict[s
     def month_of(ts: str) -> Column:
         return period_key(local_date(ts), "month")
 
+    # the text of a fault isn't part of the layout
+    events = event_facts(events.withColumn("message", F.when(F.col("source") != "accident", F.col("message")))).checkpoint()
     availability = monthly_terminal_availability(link_events(events, devices), span)
     coverage = feeder_coverage(feeder_lines, devices).withColumn("month", F.explode(_period_list("month", span)))
     parts = [
@@ -701,8 +737,7 @@ def automation_detail_tables(events, devices, feeder_lines, span=SPAN) -> dict[s
         detail("signal", signal_soe_match_per_change(events, devices), "breaker_id", month_of("change_ts"), "change_event_id", F.col("matched")),
         detail("automation", automation_events(events, devices), "breaker_id", month_of("ts"), "event_id", F.col("outcome") == "succeeded"),
         detail("coverage", coverage, "line_id", period_key("month", "month"), success=F.col("covered")),
-        # the text of a fault isn't part of the layout and needn't travel through the de-duplication
-        detail("fault", line_faults(events.withColumn("message", F.lit("")), devices), "breaker_id", month_of("ts"), "event_id"),
+        detail("fault", line_faults(events, devices), "breaker_id", month_of("ts"), "event_id"),
     ]
     return dict(zip(("availability", "command", "signal", "automation", "coverage", "fault"), parts))
 
