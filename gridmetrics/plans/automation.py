@@ -18,6 +18,7 @@ from gridmetrics.functions.periods import next_period_start, period_key, period_
 from gridmetrics.functions.text import last_token, token
 from gridmetrics.functions.time import HOUR_US, local_date, local_midnight
 from gridmetrics.operators.hierarchy import org_closure
+from gridmetrics.operators.registers import join_register
 from gridmetrics.operators.scorecards import unit_area_measures
 from gridmetrics.plans import sqlparts as S
 from gridmetrics.sources.sinks import publish, replace_partitions
@@ -118,7 +119,7 @@ def control_outcomes(events: DataFrame, devices: DataFrame, position: int = 3, f
     said = {3: "third", 4: "fourth"}[position]
     cmd = _source(events, "command", "device_id", "ts", said).withColumnRenamed(said, "_tok")
     cmd = cmd.where(F.col("_tok").isin(list(CONTROL_TOKENS)))
-    joined = cmd.join(_breaker_attrs(devices, "device_id", flagged), F.col("device_id") == F.col("_bkey"), "inner")
+    joined = join_register(cmd, _breaker_attrs(devices, "device_id", flagged), "device_id", "_bkey")
     return joined.select(
         "event_id", "breaker_id", "ts", "line_id", "org_id", "crew_id", "area",
         F.col("_tok").startswith(CLOSE_PREFIX).alias("is_close"),
@@ -129,14 +130,14 @@ def control_outcomes(events: DataFrame, devices: DataFrame, position: int = 3, f
 def automation_events(events: DataFrame, devices: DataFrame, flagged: bool = False) -> DataFrame:
     """Feeder-automation log entries of registered breakers: 'succeeded' or 'started'."""
     log = _source(events, "automation", "device_id", "ts", "outcome").where(F.col("outcome").isNotNull())
-    joined = log.join(_breaker_attrs(devices, "device_id", flagged), F.col("device_id") == F.col("_bkey"), "inner")
+    joined = join_register(log, _breaker_attrs(devices, "device_id", flagged), "device_id", "_bkey")
     return joined.select("event_id", "breaker_id", "ts", "line_id", "org_id", "crew_id", "area", "outcome")
 
 
 def line_faults(events: DataFrame, devices: DataFrame, flagged: bool = False) -> DataFrame:
     """Line faults attributed to the breaker (and its feeder) owning the faulted signal."""
     acc = _source(events, "accident", "device_id", "ts", "text")
-    joined = acc.join(_breaker_attrs(devices, "signal_id", flagged), F.col("device_id") == F.col("_bkey"), "inner")
+    joined = join_register(acc, _breaker_attrs(devices, "signal_id", flagged), "device_id", "_bkey")
     return joined.select(
         "event_id", "ts", F.col("device_id").alias("signal_id"), "breaker_id",
         "line_id", "org_id", "crew_id", "area", F.col("text").alias("message"),
@@ -190,7 +191,7 @@ def signal_soe_matches(
         candidates = F.filter(F.array(*[F.lit(a) for a in actions]), lambda k: change_action.startswith(k))
 
     signals = _breaker_attrs(devices, "signal_id", flagged).select("_bkey", "breaker_id")
-    changes = changes.join(signals, F.col("device_id") == F.col("_bkey"), "inner").select(
+    changes = join_register(changes, signals, "device_id", "_bkey").select(
         F.col("event_id").alias("change_event_id"),
         F.col("device_id").alias("signal_id"),
         "breaker_id",
