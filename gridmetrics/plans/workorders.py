@@ -93,64 +93,72 @@ def _over(minutes: Column, limit) -> Column:
 # ---------------------------------------------------------------- per ticket
 
 
-def ticket_timeline(tickets: DataFrame) -> DataFrame:
-    """Latest acknowledgement, reassignment, work note and milestone durations in minutes.
+TIMELINE = (
+    "latest_ack_at", "reassigned", "work_note", "dispatched_at", "arrive_min", "ack_min", "close_min", "notice_repair_min",
+    "arrive_repair_min", "report_repair_min", "dispatch_min",
+)
+
+
+def with_timeline(tickets: DataFrame) -> DataFrame:
+    """`tickets` with the columns of TIMELINE.
 
     Steps and acknowledgements count only when their own time falls on the
     ticket's local registration day.
     """
-    day = local_date("registered_at")
-    t = repair_tickets(tickets).withColumn("_day", day)
-    on_day = F.col("_day")
-    notes = _steps(WORK_NOTE_STEP, on_day)
-    out = t.select(
-        "ticket_id",
-        "reported_at",
-        "registered_at",
-        "notified_at",
-        "arrived_at",
-        "repaired_at",
-        "closed_at",
-        latest_ack(on_day).alias("latest_ack_at"),
-        F.exists(_steps(REASSIGNED_STEP, on_day), lambda s: F.lit(True)).alias("reassigned"),
-        F.coalesce(
-            F.array_max(F.transform(notes, lambda s: F.struct(s["step_at"].alias("at"), s["note"].alias("note"))))["note"],
-            F.lit(""),
-        ).alias("work_note"),
-        F.array_max(F.transform(_steps(DISPATCH_STEP, on_day), lambda s: s["step_at"])).alias("dispatched_at"),
+    on_day = local_date("registered_at")
+    notes = F.transform(_steps(WORK_NOTE_STEP, on_day), lambda s: F.struct(s["step_at"].alias("at"), s["note"].alias("note")))
+    return tickets.withColumns(
+        {
+            "latest_ack_at": latest_ack(on_day),
+            "reassigned": F.exists(_steps(REASSIGNED_STEP, on_day), lambda s: F.lit(True)),
+            "work_note": F.coalesce(F.array_max(notes)["note"], F.lit("")),
+            "dispatched_at": F.array_max(F.transform(_steps(DISPATCH_STEP, on_day), lambda s: s["step_at"])),
+        }
+    ).withColumns(
+        {
+            "arrive_min": elapsed("reported_at", "arrived_at"),
+            "ack_min": elapsed("registered_at", "latest_ack_at"),
+            "close_min": elapsed("registered_at", "closed_at"),
+            "notice_repair_min": elapsed("notified_at", "repaired_at"),
+            "arrive_repair_min": elapsed("arrived_at", "repaired_at"),
+            "report_repair_min": elapsed("reported_at", "repaired_at"),
+            "dispatch_min": elapsed("registered_at", "dispatched_at"),
+        }
     )
-    return out.select(
-        "ticket_id",
-        "latest_ack_at",
-        "reassigned",
-        "work_note",
-        "dispatched_at",
-        elapsed("reported_at", "arrived_at").alias("arrive_min"),
-        elapsed("registered_at", "latest_ack_at").alias("ack_min"),
-        elapsed("registered_at", "closed_at").alias("close_min"),
-        elapsed("notified_at", "repaired_at").alias("notice_repair_min"),
-        elapsed("arrived_at", "repaired_at").alias("arrive_repair_min"),
-        elapsed("reported_at", "repaired_at").alias("report_repair_min"),
-        elapsed("registered_at", "dispatched_at").alias("dispatch_min"),
+
+
+def ticket_timeline(tickets: DataFrame) -> DataFrame:
+    """Latest acknowledgement, reassignment, work note and milestone durations in minutes."""
+    return with_timeline(repair_tickets(tickets)).select("ticket_id", *TIMELINE)
+
+
+CREWS = ("team_ids", "crew_ids", "team_count")
+
+
+def with_crews(tickets: DataFrame) -> DataFrame:
+    """`tickets` with the columns of CREWS; all are NULL for a ticket without a live dispatch."""
+    live = F.when(F.size(_live_dispatches()) > 0, _live_dispatches())
+    crews = F.flatten(F.transform(live, lambda d: d["member_crew_ids"]))
+    teams = F.array_sort(F.array_distinct(F.transform(live, lambda d: d["team_id"])))
+    return tickets.withColumns(
+        {
+            "team_ids": teams,
+            "crew_ids": F.array_sort(F.array_distinct(F.filter(crews, lambda c: c.isNotNull()))),
+            "team_count": F.when(teams.isNotNull(), F.size(teams)),
+        }
     )
 
 
 def ticket_crews(tickets: DataFrame) -> DataFrame:
     """Teams of live (voided 'F') dispatches and their members' crews, sorted and distinct."""
-    live = _live_dispatches()
-    t = repair_tickets(tickets).where(F.size(live) > 0)
-    teams = F.array_sort(F.array_distinct(F.transform(live, lambda d: d["team_id"])))
-    crews = F.array_sort(
-        F.array_distinct(
-            F.filter(F.flatten(F.transform(live, lambda d: d["member_crew_ids"])), lambda c: c.isNotNull())
-        )
-    )
-    out = t.select("ticket_id", teams.alias("team_ids"), crews.alias("crew_ids"))
-    return out.withColumn("team_count", F.size("team_ids"))
+    return with_crews(repair_tickets(tickets)).where("team_count is not null").select("ticket_id", *CREWS)
 
 
-def ticket_impact(tickets: DataFrame, outages: DataFrame, transformers: DataFrame) -> DataFrame:
-    """Affected customer entries, and the dedicated and public transformers of the linked outage notice."""
+IMPACT = ("customer_rows", "dedicated_transformers", "public_transformers")
+
+
+def with_impact(tickets: DataFrame, outages: DataFrame, transformers: DataFrame) -> DataFrame:
+    """`tickets` with the columns of IMPACT; the transformers are NULL for a ticket without an outage notice."""
     register = transformers.select(F.col("transformer_id").alias("_tid"), "use_code")
     per_notice = (
         outages.where(F.col("notice_id").isNotNull())
@@ -163,19 +171,27 @@ def ticket_impact(tickets: DataFrame, outages: DataFrame, transformers: DataFram
             F.count_if(F.col("use_code") == "03").alias("_pub"),
         )
     )
-    t = repair_tickets(tickets).select("ticket_id", "outage_id", F.size("customer_nos").alias("customer_rows"))
-    out = t.join(per_notice, F.col("outage_id") == F.col("notice_id"), "left")
     linked = F.col("outage_id").isNotNull()
-    return out.select(
-        "ticket_id",
-        "customer_rows",
-        F.when(linked, F.coalesce("_ded", F.lit(0))).cast("bigint").alias("dedicated_transformers"),
-        F.when(linked, F.coalesce("_pub", F.lit(0))).cast("bigint").alias("public_transformers"),
+    return (
+        tickets.join(per_notice, F.col("outage_id") == F.col("notice_id"), "left")
+        .withColumns(
+            {
+                "customer_rows": F.size("customer_nos"),
+                "dedicated_transformers": F.when(linked, F.coalesce("_ded", F.lit(0))).cast("bigint"),
+                "public_transformers": F.when(linked, F.coalesce("_pub", F.lit(0))).cast("bigint"),
+            }
+        )
+        .drop("notice_id", "_ded", "_pub")
     )
 
 
-def ticket_stage(tickets: DataFrame) -> DataFrame:
-    """Coarse status and processing stage: 100 registered … 104 repaired."""
+def ticket_impact(tickets: DataFrame, outages: DataFrame, transformers: DataFrame) -> DataFrame:
+    """Affected customer entries, and the dedicated and public transformers of the linked outage notice."""
+    return with_impact(repair_tickets(tickets), outages, transformers).select("ticket_id", *IMPACT)
+
+
+def stage_columns() -> list[Column]:
+    """Coarse status and processing stage of a ticket row: 100 registered … 104 repaired."""
     s = F.col("status")
     status_code = F.when(s == "01", "01").when(s == "12", "02").otherwise("03")
     begun = F.exists("steps", lambda x: x["code"].eqNullSafe(REPAIR_BEGUN_STEP))
@@ -186,7 +202,11 @@ def ticket_stage(tickets: DataFrame) -> DataFrame:
         .when(F.col("repaired_at").isNull(), F.lit(103))
         .otherwise(F.lit(104))
     )
-    return repair_tickets(tickets).select("ticket_id", status_code.alias("status_code"), stage.alias("stage"))
+    return [status_code.alias("status_code"), stage.alias("stage")]
+
+
+def ticket_stage(tickets: DataFrame) -> DataFrame:
+    return repair_tickets(tickets).select("ticket_id", *stage_columns())
 
 
 def sla_flags(as_of: str = AS_OF) -> list[Column]:
@@ -457,34 +477,35 @@ def publish_work_order_report(
     return keys
 
 
-def repair_ticket_detail(tickets, meter_points, outages, transformers, as_of: str = AS_OF) -> DataFrame:
-    """One row per repair ticket: ticket columns, timeline, stage, crews, impact and SLA flags.
+def repair_ticket_detail(tickets, meter_points, outages, transformers, codes, as_of: str = AS_OF) -> DataFrame:
+    """One row per repair ticket: ticket columns, timeline, stage, crews, impact, cause category and SLA flags.
 
-    registered_customers counts the distinct affected customers found in the meter register.
+    registered_customers counts the distinct affected customers found in the meter
+    register. Tickets are read once for all that their own row tells.
     """
-    base = repair_tickets(tickets).select(
-        "ticket_id", "org_id", "crew_id", "source", "impact", "status", "site_class", "cause",
-        "outage_id", "reported_at", "registered_at", "notified_at", "arrived_at", "repaired_at",
-        "closed_at", local_date("registered_at").alias("registration_day"),
-    )
+    repairs = repair_tickets(tickets)
     known = meter_points.select(F.col("customer_no").alias("_cno")).distinct()
     affected = (
-        repair_tickets(tickets)
-        .select(F.col("ticket_id").alias("_tk"), F.explode(F.array_distinct("customer_nos")).alias("_cust"))
+        repairs.select(F.col("ticket_id").alias("_tk"), F.explode(F.array_distinct("customer_nos")).alias("_cust"))
         .join(known, F.col("_cust") == F.col("_cno"), "left_semi")
         .groupBy("_tk")
         .agg(F.count(F.lit(1)).alias("registered_customers"))
     )
-    out = (
-        base.join(ticket_timeline(tickets), "ticket_id", "left")
-        .join(ticket_stage(tickets), "ticket_id", "left")
-        .join(ticket_crews(tickets), "ticket_id", "left")
-        .join(ticket_impact(tickets, outages, transformers), "ticket_id", "left")
-        .join(ticket_sla(tickets, as_of), "ticket_id", "left")
+    own = with_crews(with_timeline(repairs)).select(
+        "ticket_id", "org_id", "crew_id", "source", "impact", "status", "site_class", "cause",
+        "outage_id", "reported_at", "registered_at", "notified_at", "arrived_at", "repaired_at",
+        "closed_at", local_date("registered_at").alias("registration_day"), "customer_nos",
+        *TIMELINE, *stage_columns(), *CREWS, *sla_flags(as_of),
+    )
+    categories = cause_categories(codes).withColumnRenamed("cause", "_cause")
+    return (
+        with_impact(own, outages, transformers)
+        .drop("customer_nos")
+        .join(categories, F.col("cause") == F.col("_cause"), "left")
         .join(affected, F.col("ticket_id") == F.col("_tk"), "left")
-        .drop("_tk")
+        .drop("_tk", "_cause")
+        .fillna({"registered_customers": 0})
     )
-    return out.fillna({"registered_customers": 0})
 
 
 # Dictionary class of fault causes, and the parent id that marks a top-level code.
@@ -492,24 +513,22 @@ CAUSE_CLASS = "500001"
 TOP_LEVEL_PARENT = "-1"
 
 
-def ticket_cause_category(
-    tickets: DataFrame, codes: DataFrame, cause_class: str = CAUSE_CLASS, active_value: str = "1"
-) -> DataFrame:
-    """Each repair ticket's cause code with its category from the fault-cause dictionary.
+def cause_categories(codes: DataFrame, cause_class: str = CAUSE_CLASS, active_value: str = "1") -> DataFrame:
+    """(cause, cause_category), one row per cause code of the dictionary (code_id, code, parent_id, class, active).
 
-    `codes` is the code dictionary (code_id, code, parent_id, class, active).
     Among active entries of the cause class, a code's category is its parent's
-    code, or the code itself when it is top level; unknown causes get NULL.
+    code, or the code itself when it is top level.
     """
     active = codes.where((F.col("class") == cause_class) & (F.col("active") == active_value))
     child = active.select(F.col("code").alias("cause"), F.col("parent_id").alias("_parent"))
     parent = active.select(F.col("code_id").alias("_pid"), F.col("code").alias("_parent_code"))
-    categories = child.join(parent, F.col("_parent") == F.col("_pid"), "left").select(
-        "cause",
-        F.when(F.col("_parent") == TOP_LEVEL_PARENT, F.col("cause")).otherwise(F.col("_parent_code")).alias("cause_category"),
-    )
-    per_cause = categories.groupBy("cause").agg(F.min("cause_category").alias("cause_category"))
-    return repair_tickets(tickets).select("ticket_id", "cause").join(per_cause, "cause", "left").select(
+    category = F.when(F.col("_parent") == TOP_LEVEL_PARENT, F.col("cause")).otherwise(F.col("_parent_code"))
+    return child.join(parent, F.col("_parent") == F.col("_pid"), "left").groupBy("cause").agg(F.min(category).alias("cause_category"))
+
+
+def ticket_cause_category(tickets: DataFrame, codes: DataFrame) -> DataFrame:
+    """Each repair ticket's cause code with its category; unknown causes get NULL."""
+    return repair_tickets(tickets).select("ticket_id", "cause").join(cause_categories(codes), "cause", "left").select(
         "ticket_id", "cause", "cause_category"
     )
 
@@ -593,10 +612,12 @@ def run_ticket_cause_category(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_repair_ticket_detail(spark: SparkSession, root: str) -> DataFrame:
-    return repair_ticket_detail(
-        _tickets(spark, root), read_table(spark, root, "meter_points"),
-        read_table(spark, root, "outage_records"), read_table(spark, root, "transformers"),
+    """Publish the detail by registration day and return the stored table."""
+    detail = repair_ticket_detail(
+        _tickets(spark, root), read_table(spark, root, "meter_points"), read_table(spark, root, "outage_records"),
+        read_table(spark, root, "transformers"), read_table(spark, root, "fault_cause_codes"),
     )
+    return publish(detail, new_work_path(spark, "ticket-detail"), "registration_day")
 
 
 # ---------------------------------------------------------------- expected results as DuckDB SQL

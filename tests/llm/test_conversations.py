@@ -77,7 +77,7 @@ def test_faults_and_repairs(spark):
             (5, 1, "user", None), (5, None, None, "No role."),
             (None, 1, "user", "Who?"), (None, 2, "user", "Me."),
         ],
-    )
+    )
     found, lines = repaired(turns)
     assert found == {
         1: (0, 0, 0, 0, 0, 0, "KKK"),

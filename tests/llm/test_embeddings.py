@@ -69,7 +69,7 @@ def test_odd_rows_link_with_nothing(spark):
         (1, ones, 0), (2, ones, 0), (3, [2.0] * 16, 0), (4, ones, 1), (5, ones, None), (6, None, 0), (7, [], 0),
         (8, [0.0] * 16, 0), (9, [None, *ones[1:]], 0), (10, [float("nan"), *ones[1:]], 0), (11, [float("inf"), *ones[1:]], 0),
         (12, [1.0] * 3, 0), (13, [3.0] * 3, 0), (14, [1e-30] * 16, 0), (15, [1e30] * 16, 0),
-    ]
+    ]
     found = got(table(spark, rows))
     assert found == expected(rows)
     assert found[1] == (4, 1) and found[13] == (1, 12) and found[5] == (0, 5)

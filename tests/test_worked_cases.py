@@ -214,3 +214,58 @@ def test_ticket_cause_category(spark):
     tickets = spark.createDataFrame(rows, DDL["repair_tickets"])
     got = {r.ticket_id: r.cause_category for r in W.ticket_cause_category(tickets, codes).collect()}
     assert got == {"T1": "E", "T2": "W", "T3": None, "T4": None}
+
+
+def test_ticket_detail_of_two_tickets(spark):
+    def rows(table, *values):
+        schema = spark.createDataFrame([], DDL[table]).schema
+        empty = dict.fromkeys(schema.names)
+        return spark.createDataFrame([tuple((empty | value).values()) for value in values], schema)
+
+    def dispatch(team, voided, *crews):
+        return {"team_id": team, "voided": voided, "member_crew_ids": list(crews)}
+
+    def step(code, moment, note=None):
+        return {"code": code, "step_at": moment, "note": note}
+
+    def ack(moment, success=1):
+        return {"success": success, "interface": "CMS003", "acked_at": moment}
+
+    lists = {"customer_nos": [], "steps": [], "acks": [], "dispatches": []}
+    tickets = rows(
+        "repair_tickets",
+        lists | {
+            "ticket_id": "T1", "source": "04", "status": "12", "site_class": 1, "cause": "0102", "outage_id": "N1", "auto_intake": "1",
+            "reported_at": local(9, 0), "registered_at": local(9, 10), "notified_at": local(9, 20), "arrived_at": local(10, 0),
+            "repaired_at": local(11, 30), "closed_at": local(12, 10), "customer_nos": ["C1", "C2", "C1", "C9"],
+            "steps": [step("03", local(9, 15)), step("05", local(10, 5)), step("07", local(10, 10), "first"), step("07", local(11, 0), "last")],
+            "acks": [ack(local(9, 12)), ack(local(9, 14)), ack(local(9, 50), 0)],
+            "dispatches": [dispatch("B", "F", "k2", None, "k1"), dispatch("A", "F", "k1"), dispatch("C", "T", "k9")],
+        },
+        lists | {"ticket_id": "T2", "source": "88", "status": "01", "cause": "none", "registered_at": local(8, 0)},
+        lists | {"ticket_id": "T3", "source": "01"},
+    )
+    points = rows("meter_points", {"meter_point_id": "1", "customer_no": "C1"}, {"meter_point_id": "2", "customer_no": "C1"}, {"meter_point_id": "3", "customer_no": "C2"})
+    outages = rows("outage_records", *({"event_id": k, "notice_id": "N1", "transformer_id": t} for k, t in enumerate(["x", "x", "y", "z"])))
+    transformers = rows("transformers", *({"transformer_id": t, "use_code": u} for t, u in (("x", "01"), ("y", "03"), ("z", "03"))))
+    codes = rows(
+        "fault_cause_codes",
+        {"code_id": 1, "code": "01", "parent_id": -1, "class": "500001", "active": "1"},
+        {"code_id": 2, "code": "0102", "parent_id": 1, "class": "500001", "active": "1"},
+        {"code_id": 3, "code": "0102", "parent_id": -1, "class": "9", "active": "1"},
+    )
+    found = {r["ticket_id"]: r.asDict() for r in W.repair_ticket_detail(tickets, points, outages, transformers, codes).collect()}
+    assert found.keys() == {"T1", "T2"}
+    first, second = found["T1"], found["T2"]
+    assert {k: first[k] for k in (
+        "registration_day", "reassigned", "work_note", "arrive_min", "ack_min", "close_min", "notice_repair_min", "arrive_repair_min",
+        "report_repair_min", "dispatch_min", "status_code", "stage", "team_ids", "crew_ids", "team_count", "customer_rows",
+        "dedicated_transformers", "public_transformers", "registered_customers", "cause_category", "ack_late", "arrive_late", "intake_mode",
+    )} == {
+        "registration_day": DAY, "reassigned": False, "work_note": "last", "arrive_min": 60, "ack_min": 4, "close_min": 180,
+        "notice_repair_min": 130, "arrive_repair_min": 90, "report_repair_min": 150, "dispatch_min": 5, "status_code": "02", "stage": 104,
+        "team_ids": ["A", "B"], "crew_ids": ["k1", "k2"], "team_count": 2, "customer_rows": 4, "dedicated_transformers": 1,
+        "public_transformers": 2, "registered_customers": 2, "cause_category": "01", "ack_late": True, "arrive_late": True, "intake_mode": 301,
+    }
+    assert (second["stage"], second["status_code"], second["team_ids"], second["cause_category"]) == (100, "01", None, None)
+    assert (second["registered_customers"], second["dedicated_transformers"], second["intake_mode"]) == (0, None, 302)
