@@ -15,6 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+#: Files that one micro-batch takes at most; its tasks share them.
+FILES_PER_BATCH = 1_000
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -50,7 +54,7 @@ def run_available(
     schema: str,
     process: Callable[[DataFrame, int], None],
     checkpoint: str,
-    files_per_batch: int = 1,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> None:
     """Process every file that has arrived in `source_dir`, one micro-batch per group of files.
 
