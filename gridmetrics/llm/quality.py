@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridmetrics.llm.tables import read_texts
+from gridmetrics.llm.tables import among, read_texts
 from gridmetrics.llm.words import sequence_hashes
 
 #: Documents measured to order the rules (chosen by a hash of their id).
@@ -117,8 +117,7 @@ RULES: dict[str, Callable[[Text], bool]] = {
 
 def measured(documents: DataFrame) -> list[tuple[tuple[bool, ...], tuple[float, ...]]]:
     """For each sampled document that passes the base rules: what each rule says, and the seconds it took."""
-    share = min(1.0, SAMPLE_DOCUMENTS / max(1, documents.count()))
-    sample = documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000)).select("text")
+    sample = documents.where(among("doc_id", SAMPLE_DOCUMENTS, documents.count())).select("text")
 
     def trial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

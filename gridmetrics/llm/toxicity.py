@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
-from gridmetrics.llm.tables import read_texts, stored
+from gridmetrics.llm.tables import among, read_texts, stored
 
 #: Labelled documents that the fit uses at most (chosen by a hash of their id), and words it gives a weight.
 FIT_DOCUMENTS, FIT_WORDS = 20_000, 4_096
@@ -92,8 +92,7 @@ def fit_severity(documents: DataFrame, grades: DataFrame) -> SeverityModel:
     counts. Without any grade above 0 every text has severity 0.
     """
     grades = grades.where("doc_id is not null and grade >= 0").groupBy("doc_id").agg(F.max("grade").alias("grade"))
-    share = min(1.0, FIT_DOCUMENTS / max(1, grades.count()))
-    chosen = grades.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    chosen = grades.where(among("doc_id", FIT_DOCUMENTS, grades.count()))
     # FIT_DOCUMENTS rows of two numbers: small enough to send to every task.
     texts = stored(
         documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("grade", _words("text").alias("words")),
@@ -139,8 +138,8 @@ def expected_severity(model: SeverityModel, text_column: str = "text"):
 
 
 def severity_grades(labels: DataFrame) -> DataFrame:
-    """Grades from moderation labels: 0 not toxic, 1 toxic, 2 toxic and of low quality as well."""
-    grade = F.when(F.col("toxic") == 0, 0).when(F.coalesce("quality", F.lit(1)) == 0, 2).when(F.col("toxic") == 1, 1)
+    """Grades from moderation labels: 0 not toxic, 1 toxic, 2 toxic and of low quality as well; none without a toxic label."""
+    grade = F.when(F.col("toxic") == 0, 0).when(F.col("toxic") == 1, F.when(F.col("quality") == 0, 2).otherwise(1))
     return labels.select("doc_id", grade.alias("grade"))
 
 
