@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from gridmetrics.functions.codes import ALL_AREAS, RURAL, URBAN
 from gridmetrics.operators.hierarchy import org_closure, parent_of, unit_names
+from gridmetrics.operators.rollups import roll_up_entities
 from gridmetrics.operators.scorecards import default_areas, dense_spine, fill_onto, unit_area_measures
 from gridmetrics.plans import sqlparts as S
 from gridmetrics.sources.tables import read_table
@@ -55,9 +56,9 @@ def _out(df: DataFrame, *cols) -> DataFrame:
 # ---------------------------------------------------------------- denominators
 
 
-def in_service(transformers: DataFrame) -> DataFrame:
+def in_service() -> Column:
     t = F.col
-    return transformers.where(
+    counted = (
         (t("publication") == PUBLISHED)
         & t("ownership").isNotNull()
         & (t("ownership") != EXCLUDED_OWNERSHIP)
@@ -65,40 +66,60 @@ def in_service(transformers: DataFrame) -> DataFrame:
         & (t("use_code") == PUBLIC_USE)
         & t("voltage").isin(list(VOLTAGES))
     )
+    return F.coalesce(counted, F.lit(False))
 
 
-def in_service_counts(transformers: DataFrame, orgs: DataFrame, closure: DataFrame | None = None) -> DataFrame:
-    """N per unit and area, credited at the parent of each transformer's crew."""
-    facts = parent_of(in_service(transformers), orgs, "crew_id", "_crew_parent")
-    return unit_area_measures(
-        facts, orgs, "_crew_parent", default_areas(), flags={"n_transformers": F.lit(True)}, closure=closure
+REGISTER_ZEROS = {"n_transformers": 0, "public_registered": 0, "monitored": 0, "public_kva": 0.0}
+
+
+def register_measures(transformers: DataFrame, orgs: DataFrame, closure: DataFrame | None = None) -> DataFrame:
+    """All measures of the transformer register per unit and area, from one scan.
+
+    N (n_transformers) counts transformers in service at the parent of their crew.
+    Public transformers, their rated capacity and distinct monitored transformers count at their own unit.
+    """
+    public = F.coalesce(F.col("kind") == PUBLIC_KIND, F.lit(False))
+    monitored = F.coalesce(F.col("monitor_mode").isin("01", "02"), F.lit(False))
+    none, no = F.lit(None).cast("double"), F.lit(0)
+
+    def counted(unit: str, n: Column, registered: Column, watched: Column, kva: Column) -> Column:
+        return F.struct(
+            F.col(unit).alias("_unit"), n.alias("n_transformers"), registered.alias("public_registered"),
+            watched.alias("_monitored"), kva.alias("public_kva"),
+        )
+
+    rows = parent_of(transformers, orgs, "crew_id", "_crew_parent").select(
+        "transformer_id",
+        default_areas().alias("_areas"),
+        F.inline(
+            F.array(
+                counted("_crew_parent", in_service().cast("int"), no, no, none),
+                counted("org_id", no, public.cast("int"), monitored.cast("int"), F.when(public, F.col("rated_kva"))),
+            )
+        ),
     )
+    sums = {name: F.col(name) for name in ("n_transformers", "public_registered", "_monitored", "public_kva")}
+    return roll_up_entities(
+        rows, orgs, [], "transformer_id", ["_unit", "_areas"], sums, {"monitored": ("_monitored", 1)},
+        areas=F.col("_areas"), unit_col="_unit", levels=(3, 4, 5), closure=closure,
+    ).select(*KEYS, *REGISTER_ZEROS)
 
 
-def with_n(spine: DataFrame, transformers: DataFrame, orgs: DataFrame, closure=None) -> DataFrame:
-    keys = [k for k in KEYS]
-    return fill_onto(spine, in_service_counts(transformers, orgs, closure), keys, {"n_transformers": 0})
+def with_register(spine: DataFrame, transformers: DataFrame, orgs: DataFrame, measures: DataFrame | None = None) -> DataFrame:
+    """The spine with the register's measures, absent ones as 0."""
+    return fill_onto(spine, measures if measures is not None else register_measures(transformers, orgs), KEYS, REGISTER_ZEROS)
 
 
 # ---------------------------------------------------------------- register indicators
 
 
 def in_service_transformers(transformers: DataFrame, orgs: DataFrame) -> DataFrame:
-    out = with_n(dense_spine(orgs), transformers, orgs)
+    out = with_register(dense_spine(orgs), transformers, orgs)
     return _out(out, "unit_id", "area_code", "n_transformers")
 
 
-def capacity_per_customer(transformers: DataFrame, meter_points: DataFrame, orgs: DataFrame) -> DataFrame:
+def capacity_per_customer(transformers: DataFrame, meter_points: DataFrame, orgs: DataFrame, measures: DataFrame | None = None) -> DataFrame:
     """Public rated capacity over distinct active residential customers, per unit and area."""
-    closure = org_closure(orgs)
-    kva = unit_area_measures(
-        transformers.where(F.col("kind") == PUBLIC_KIND),
-        orgs,
-        "org_id",
-        default_areas(),
-        sums={"public_kva": F.col("rated_kva")},
-        closure=closure,
-    )
     zones = transformers.select(F.col("zone_id").alias("_zone"), "org_id", "area")
     residents = meter_points.where(
         F.col("status").isin("01", "02") & (F.col("usage") == "02")
@@ -110,10 +131,8 @@ def capacity_per_customer(transformers: DataFrame, meter_points: DataFrame, orgs
         default_areas(),
         flags={"customers": F.lit(True)},
         distinct_col="customer_id",
-        closure=closure,
     )
-    out = dense_spine(orgs).join(kva, KEYS, "left").join(customers, KEYS, "left")
-    out = out.fillna({"public_kva": 0.0, "customers": 0})
+    out = fill_onto(with_register(dense_spine(orgs), transformers, orgs, measures), customers, KEYS, {"customers": 0})
     return _out(
         out,
         "unit_id",
@@ -152,38 +171,17 @@ def mean_supply_radius(feeder_lines: DataFrame, orgs: DataFrame) -> DataFrame:
     )
 
 
-def monitoring_coverage(transformers: DataFrame, orgs: DataFrame) -> DataFrame:
-    closure = org_closure(orgs)
-    monitored = unit_area_measures(
-        transformers.where(F.col("monitor_mode").isin("01", "02")),
-        orgs,
-        "org_id",
-        default_areas(),
-        flags={"monitored": F.lit(True)},
-        distinct_col="transformer_id",
-        closure=closure,
-    )
-    out = with_n(dense_spine(orgs), transformers, orgs, closure)
-    out = fill_onto(out, monitored, KEYS, {"monitored": 0})
+def monitoring_coverage(transformers: DataFrame, orgs: DataFrame, measures: DataFrame | None = None) -> DataFrame:
+    out = with_register(dense_spine(orgs), transformers, orgs, measures)
     return _out(
         out, "unit_id", "area_code", "monitored", "n_transformers",
         _share("monitored", "n_transformers").alias("coverage_pct"),
     )
 
 
-def register_consistency(transformers: DataFrame, orgs: DataFrame) -> DataFrame:
+def register_consistency(transformers: DataFrame, orgs: DataFrame, measures: DataFrame | None = None) -> DataFrame:
     """Agreement of registered public transformers R with N: 200·R/(R+N), capped at 100."""
-    closure = org_closure(orgs)
-    registered = unit_area_measures(
-        transformers.where(F.col("kind") == PUBLIC_KIND),
-        orgs,
-        "org_id",
-        default_areas(),
-        flags={"public_registered": F.lit(True)},
-        closure=closure,
-    )
-    out = with_n(dense_spine(orgs), transformers, orgs, closure)
-    out = fill_onto(out, registered, KEYS, {"public_registered": 0})
+    out = with_register(dense_spine(orgs), transformers, orgs, measures)
     r, n = F.col("public_registered"), F.col("n_transformers")
     consistency = (
         F.when(r + n == 0, F.lit(None).cast("double"))
@@ -273,20 +271,16 @@ def curve_measures(load_curves: DataFrame, transformers: DataFrame, orgs: DataFr
         F.col("zone_id").alias("_zone"), "transformer_id", "org_id", "area"
     )
     facts = per_zone.join(public, F.col("zone_id") == F.col("_zone"), "inner")
-    collected = unit_area_measures(
-        facts, orgs, "org_id", default_areas(), keys=["day"],
-        flags={"collected": F.lit(True)}, distinct_col="transformer_id", closure=closure,
-    )
-    readings = unit_area_measures(
+    return unit_area_measures(
         facts, orgs, "org_id", default_areas(), keys=["day"],
-        sums={"readings": F.col("_present").cast("bigint")}, closure=closure,
+        flags={"collected": F.lit(True)}, sums={"readings": F.col("_present").cast("bigint")},
+        distinct_col="transformer_id", closure=closure,
     )
-    return collected.join(readings, DAY_KEYS, "full")
 
 
 def _daily_spine(transformers, orgs, days, closure, n=None):
     spine = dense_spine(orgs, days=days)
-    n = n if n is not None else in_service_counts(transformers, orgs, closure)
+    n = n if n is not None else register_measures(transformers, orgs, closure).select(*KEYS, "n_transformers")
     return fill_onto(spine, n, KEYS, {"n_transformers": 0})
 
 
@@ -399,17 +393,18 @@ def benchmark_composite(alarms, transformers, orgs, days=REPORT_DAYS) -> DataFra
 def benchmark_report(transformers, meter_points, feeder_lines, field_devices, load_curves, alarms, orgs, days=REPORT_DAYS) -> DataFrame:
     """All indicators per day, unit and area, with unit names.
 
-    N, the curve measures and the alarm measures are each computed once; the
-    curve and alarm tables are each scanned once.
+    The register's measures come from one scan of the transformers and are stored,
+    as every indicator needs them; the curve and alarm tables are each scanned once.
     """
     keys = ["org_id", "area_code"]
     closure = org_closure(orgs)
-    n = in_service_counts(transformers, orgs, closure)
+    measures = register_measures(transformers, orgs, closure).checkpoint()
+    n = measures.select(*KEYS, "n_transformers")
     static = (
-        capacity_per_customer(transformers, meter_points, orgs)
+        capacity_per_customer(transformers, meter_points, orgs, measures)
         .join(mean_supply_radius(feeder_lines, orgs), keys)
-        .join(monitoring_coverage(transformers, orgs).drop("n_transformers"), keys)
-        .join(register_consistency(transformers, orgs).drop("n_transformers"), keys)
+        .join(monitoring_coverage(transformers, orgs, measures).drop("n_transformers"), keys)
+        .join(register_consistency(transformers, orgs, measures).drop("n_transformers"), keys)
         .join(overhead_network_ratio(field_devices, feeder_lines, orgs), keys)
     )
     curves = _out(

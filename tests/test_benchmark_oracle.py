@@ -1,7 +1,7 @@
 import pytest
 
 from gridmetrics.plans import benchmark as B
-from tests.oracle import assert_same
+from tests.oracle import assert_frames_equal, assert_same
 
 CASES = [
     ("in_service_transformers", B.run_in_service_transformers, B.IN_SERVICE_TRANSFORMERS_SQL),
@@ -32,3 +32,17 @@ def test_benchmark_report_has_one_row_per_day_unit_and_area(spark, tables):
     n = df.count()
     assert n == df.select("day", "org_id", "area_code").distinct().count()
     assert n == B.run_load_compliance(spark, folder).count()
+
+
+def test_benchmark_report_holds_the_values_of_every_indicator(spark, tables):
+    """Each indicator is compared with its own SQL above; the report must show the same numbers."""
+    folder, _ = tables
+    report = B.run_benchmark_report(spark, folder).cache()
+    daily = ("day", "org_id", "area_code")
+    for job in (B.run_collection_rate, B.run_curve_completeness, B.run_load_compliance, B.run_voltage_compliance, B.run_benchmark_composite):
+        one = job(spark, folder)
+        assert_frames_equal(report.select(*one.columns), one)
+    for job in (B.run_capacity_per_customer, B.run_monitoring_coverage, B.run_register_consistency, B.run_mean_supply_radius, B.run_overhead_network_ratio):
+        one = job(spark, folder)
+        assert_frames_equal(report.select(*one.columns).distinct(), one)
+    assert report.select(*daily).distinct().count() == report.count()
