@@ -48,10 +48,6 @@ def area_codes(area="area", others_rural: bool = False) -> Column:
     return F.filter(F.array(F.lit(ALL_AREAS), second), lambda x: x.isNotNull())
 
 
-def with_area_code(df, area="area", others_rural: bool = False, out: str = "area_code"):
-    return df.withColumn(out, F.explode(area_codes(area, others_rural)))
-
-
 def rate(num, den, scale: float = 100.0, on_zero: float | None = 100.0) -> Column:
     """scale·num/den; a zero (or NULL) denominator gives `on_zero` (None gives NULL)."""
     n, d = _col(num).cast("double"), _col(den).cast("double")

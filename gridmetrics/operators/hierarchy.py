@@ -165,9 +165,3 @@ def unit_names(df: DataFrame, orgs: DataFrame, col: str = "org_id") -> DataFrame
         F.col("parent_name"),
     )
     return df.join(tree_lookup(orgs, names), F.col(col) == F.col("_name_id"), "left").drop("_name_id")
-
-
-def report_units(orgs: DataFrame, levels: Sequence[int] | None = (3, 4, 5)) -> DataFrame:
-    """The units a dense report has a row for."""
-    units = orgs.select(F.col("org_id").alias("unit_id"), F.col("level").alias("org_level"))
-    return units if levels is None else units.where(F.col("org_level").isin(list(levels)))

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridmetrics.functions.codes import clean_measure
+from gridmetrics.functions.periods import with_periods
 from gridmetrics.plans import reliability as R
 from gridmetrics.plans import sqlparts as S
 from gridmetrics.plans import to_date as D
@@ -89,8 +90,9 @@ def reliability_daily_run(spark: SparkSession, root: str, store: str, days: Iter
     """The daily reliability job for some load days (all days of the extract when None).
 
     Replaces the days' partitions of the stored daily tables (transformer,
-    customer and feeder totals and unit reliability), then recomputes the
-    period-to-date tables from everything stored. Returns the published tables.
+    customer and feeder totals and unit reliability), then writes the to-date
+    tables of all periods that hold one of these days, recomputed from everything
+    stored. Returns the to-date tables as they are then.
     """
     outages = read_table(spark, root, "outage_records")
     customers = read_table(spark, root, "customer_outages")
@@ -117,16 +119,29 @@ def reliability_daily_run(spark: SparkSession, root: str, store: str, days: Iter
     inventory = R.org_inventory(transformers, orgs)
     org_todate = D.org_totals_to_date(stored["org_daily"], inventory)
     upper, lower = D.split_by_level(org_todate, orgs)
-    return {
+    feeders = R.feeder_transformer_counts(read_table(spark, root, "feeder_lines"), transformers, orgs)
+    feeders = feeders.select(F.col("line_id").alias("_lid"), "public", "dedicated")
+    to_date = {
         "transformer_to_date": D.transformer_totals_to_date(stored["transformer_daily"], profiles),
         "customer_to_date": D.customer_totals_to_date(
             stored["customer_daily"].select("day", "customer_no", *D.CUSTOMER_MEASURES)
         ),
-        "feeder_to_date": D.feeder_totals_to_date(stored["feeder_daily"]),
+        "feeder_to_date": D.feeder_totals_to_date(stored["feeder_daily"]).join(feeders, F.col("line_id") == F.col("_lid"), "left").drop("_lid"),
         "org_to_date_province_city": upper,
         "org_to_date_county_crew": lower,
         "org_feeder_to_date": D.org_feeder_totals_to_date(stored["org_feeder_daily"]),
     }
+    return {name: _store_periods(spark, df, f"{store}/{name}", wanted) for name, df in to_date.items()}
+
+
+def _store_periods(spark: SparkSession, totals: DataFrame, target: str, days: Iterable[str]) -> DataFrame:
+    """Replace the periods of `totals` that hold one of the days, and return the whole stored table."""
+    period = F.concat_ws("-", "grain", "period_key").alias("period")
+    calendar = spark.createDataFrame([(d,) for d in days], "day string").select(F.col("day").cast("date"))
+    touched = [row[0] for row in with_periods(calendar).select(period).distinct().collect()]
+    rows = totals.select("*", period)
+    replace_partitions(spark, rows.where(F.col("period").isin(touched)), target, touched, "period")
+    return read_partitioned(spark, target, rows.schema).select(*totals.columns)
 
 
 # ---------------------------------------------------------------- jobs over a table folder

@@ -22,6 +22,7 @@ from gridmetrics.functions.periods import month_key
 from gridmetrics.operators.hierarchy import credit_units, org_closure, unit_names
 from gridmetrics.operators.rollups import roll_up_entities
 from gridmetrics.plans import sqlparts as S
+from gridmetrics.sources.sinks import write_table
 from gridmetrics.sources.tables import distinct_events, read_table
 
 # Lost energy of a transformer outage is this factor times hours times capacity.
@@ -464,6 +465,19 @@ def run_feeder_transformer_counts(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def publish_dimensions(spark: SparkSession, root: str, database: str) -> list[str]:
+    """Replace the catalog tables of asset profiles that dashboards join to the totals; returns their names."""
+    tables = {
+        "transformer_profiles": run_transformer_profiles,
+        "customer_supply_paths": run_customer_supply_paths,
+        "org_inventory": run_org_inventory,
+        "feeder_transformer_counts": run_feeder_transformer_counts,
+    }
+    for name, job in tables.items():
+        write_table(job(spark, root), f"{database}.{name}")
+    return list(tables)
+
+
 def run_org_closure(spark: SparkSession, root: str) -> DataFrame:
     return org_closure(read_table(spark, root, "org_units"))
 

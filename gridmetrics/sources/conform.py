@@ -32,7 +32,3 @@ def conform_types(df: DataFrame, schema: T.StructType) -> DataFrame:
             c = F.when(F.isnan(c), F.lit(None).cast(target)).otherwise(c)
         cols.append(c.alias(name))
     return df.select(*cols)
-
-
-def non_negative(c: Column) -> Column:
-    return F.when(c < 0, F.lit(None).cast("double")).otherwise(c)

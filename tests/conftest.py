@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 TABLES = (
     "org_units feeder_lines transformers field_devices meter_points outage_records "
-    "customer_outages scada_events load_curves transformer_alarms repair_tickets crew_tasks"
+    "customer_outages scada_events load_curves transformer_alarms repair_tickets crew_tasks fault_cause_codes"
 ).split()
 
 

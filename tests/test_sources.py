@@ -1,11 +1,13 @@
 """Typing raw text at the boundary, stamping reports and replacing partitions; the rows are made up."""
 
+import os
 import tempfile
 
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridmetrics.sources.conform import conform_types
+from gridmetrics.plans.reliability import publish_dimensions, run_org_inventory
 from gridmetrics.sources.sinks import read_partitioned, replace_partitions, stamp_report
 
 
@@ -59,3 +61,15 @@ def test_first_match_and_text_rules(spark):
         classify_text("t", [("suffix", "z", "ends z"), ("contains", "b", "has b")]).alias("c"),
     ).collect()
     assert [(r.m, r.c) for r in rows] == [(1, "has b"), (2, "ends z"), (0, "ends z"), (0, None)]
+
+
+def test_dimensions_are_replaced_in_the_catalog(spark, tmp_path):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    spark.sql(f"CREATE DATABASE dimensions LOCATION '{tmp_path}/dimensions'")
+    try:
+        for _ in range(2):
+            names = publish_dimensions(spark, folder, "dimensions")
+        assert spark.table("dimensions.org_inventory").count() == run_org_inventory(spark, folder).count() > 0
+        assert {t.name for t in spark.catalog.listTables("dimensions")} >= set(names)
+    finally:
+        spark.sql("DROP DATABASE dimensions CASCADE")

@@ -1,9 +1,11 @@
 import pytest
 
+from gridmetrics.plans import causes
 from gridmetrics.plans import workorders as W
 from tests.oracle import assert_same
 
 CASES = [
+    ("repair_cause_report", causes.run_repair_cause_report, causes.REPAIR_CAUSE_REPORT_SQL),
     ("repair_summary", W.run_repair_summary, W.REPAIR_SUMMARY_SQL),
     ("maintenance_summary", W.run_maintenance_summary, W.MAINTENANCE_SUMMARY_SQL),
     ("inspection_summary", W.run_inspection_summary, W.INSPECTION_SUMMARY_SQL),
