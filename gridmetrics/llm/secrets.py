@@ -11,6 +11,8 @@ frequent and harder to tell. Everything is built-in Spark expressions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +36,38 @@ STEPS, LOWEST_STEP = 10, 300
 SPANS = "array<struct<start:int,end:int,match:string,value:string>>"
 
 
+def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with the value computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """For each place of a non-empty array, the numbers up to it combined, such as their sum; 0 must change nothing.
+
+    Appending copies an array, so a single pass over n numbers would take n²
+    steps. Parts of √n numbers are gone through one by one and then laid end to end.
+    """
+
+    def scan(part: Column) -> Column:
+        def add(before: Column, number: Column) -> Column:
+            last = combine(before["last"], number)
+            return F.struct(last.alias("last"), F.concat(before["all"], F.array(last)).alias("all"))
+
+        empty = F.struct(F.lit(0).alias("last"), F.array().cast("array<int>").alias("all"))
+        return F.aggregate(part, empty, add, lambda end: end["all"])
+
+    def join(parts: Column) -> Column:
+        before = F.concat(F.array(F.lit(0)), scan(F.transform(parts, lambda part: F.element_at(part, -1))))
+        moved = F.zip_with(parts, F.slice(before, 1, F.size(parts)), lambda part, start: F.transform(part, lambda n: combine(start, n)))
+        return F.flatten(moved)
+
+    def cut(whole: Column) -> Column:
+        size = F.ceil(F.sqrt(F.size(whole))).cast("int")
+        return F.transform(F.sequence(F.lit(1), F.size(whole), size), lambda at: scan(F.slice(whole, at, size)))
+
+    return with_value(with_value(numbers, cut), join)
+
+
 def find_spans(text: Column, pattern: str, group: int = 0) -> Column:
     """All matches from left to right as (start, end, match, value), in characters, the end exclusive.
 
@@ -43,18 +77,18 @@ def find_spans(text: Column, pattern: str, group: int = 0) -> Column:
     whole = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     value = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else whole
     parts = F.arrays_zip(whole.alias("match"), value.alias("value"), F.split(text, pattern, -1).alias("gap"))
-    # After the last match comes one more gap.
-    parts = F.slice(parts, 1, F.size(whole))
-    empty = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("found"))
 
-    def add(before: Column, part: Column) -> Column:
-        start = before["at"] + F.length(part["gap"])
-        end = start + F.length(part["match"])
-        span = F.struct(start.alias("start"), end.alias("end"), part["match"], part["value"])
-        return F.struct(end.alias("at"), F.concat(before["found"], F.array(span)).alias("found"))
+    def place(found: Column) -> Column:
+        ends = running(F.transform(found, lambda part: F.length(part["gap"]) + F.length(part["match"])), lambda a, b: a + b)
+        return F.zip_with(
+            found,
+            ends,
+            lambda part, end: F.struct((end - F.length(part["match"])).alias("start"), end.alias("end"), part["match"], part["value"]),
+        )
 
-    found = F.aggregate(parts, empty, add, lambda end: end["found"])
-    return F.when(text.rlike(pattern), found).otherwise(F.array().cast(SPANS))
+    # After the last match comes one more gap.
+    placed = with_value(F.slice(parts, 1, F.size(whole)), place)
+    return F.when(text.rlike(pattern), placed).otherwise(F.array().cast(SPANS))
 
 
 def runs(text: Column, classes: str) -> Column:
@@ -125,8 +159,26 @@ def places(spans: Column) -> Column:
     return F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end")))
 
 
-def overlaps(span: Column, others: Column) -> Column:
-    return F.exists(others, lambda other: (other["start"] < span["end"]) & (span["start"] < other["end"]))
+def clear_of(spans: Column, known: Column) -> Column:
+    """The spans, none overlapping another, that overlap no known one.
+
+    In order of the known starts and the spans' ends, a span is clear if no
+    known one so far reaches beyond its start.
+    """
+    no_span = F.when(F.lit(False), F.get(spans, F.lit(0)))
+    starts = F.transform(
+        known,
+        lambda k: F.struct(k["start"].alias("at"), F.lit(1).alias("known"), k["end"].alias("reach"), no_span.alias("span")),
+    )
+    ends = F.transform(spans, lambda s: F.struct(s["end"].alias("at"), F.lit(0).alias("known"), F.lit(0).alias("reach"), s.alias("span")))
+
+    def judge(places: Column) -> Column:
+        reach = running(F.transform(places, lambda p: p["reach"]), F.greatest)
+        told = F.zip_with(places, reach, lambda p, furthest: F.struct(p["span"].alias("span"), ((p["known"] == 0) & (furthest <= p["span"]["start"])).alias("clear")))
+        return F.transform(F.filter(told, lambda t: t["clear"]), lambda t: t["span"])
+
+    both = (F.size(spans) > 0) & (F.size(known) > 0)
+    return F.when(both, with_value(F.array_sort(F.concat(starts, ends)), judge)).otherwise(spans)
 
 
 def of_kind(kind: str, spans: Column) -> Column:
@@ -163,7 +215,7 @@ def find_secrets(documents: DataFrame) -> DataFrame:
         "secret-spans",
     )
     known = F.concat("assign", "access", "hex")
-    found = found.withColumn("candidates", F.filter("candidates", lambda s: ~overlaps(s, known)))
+    found = found.withColumn("candidates", clear_of(F.col("candidates"), known))
     limits = discovery_limits(found.select(F.inline("candidates")).select("length_class", "step"))
     limit = F.create_map(*(F.lit(x) for pair in limits.items() for x in pair)).cast("map<int,int>")
     passed = F.filter("candidates", lambda s: F.coalesce(s["step"] >= limit[s["length_class"]], F.lit(False)))

@@ -7,6 +7,8 @@ isn't dropped for a listing that came later or had ended before.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,20 +19,29 @@ def host_of(url: Column) -> Column:
     return F.nullif(F.regexp_replace(host, r"\.+$", ""), F.lit(""))
 
 
-def url_patterns(url: Column) -> Column:
-    """All patterns that cover a URL: its host, each parent domain, and the host with each folder of the path."""
+def url_patterns(url: Column, labels: Sequence[int], folders: Sequence[int]) -> Column:
+    """Patterns that may cover a URL: domains of its host with so many `labels`, and its host with so many `folders` of the path.
+
+    Only sizes that a list has are asked for, so a very long URL isn't written out once for each of its folders.
+    """
     host = host_of(url)
-    labels = F.split(host, r"\.")
-    domains = F.transform(
-        F.sequence(F.lit(1), F.size(labels)), lambda k: F.array_join(F.slice(labels, k, F.size(labels)), ".")
-    )
+    names = F.split(host, r"\.")
+    domains = [F.when(F.size(names) >= n, F.array_join(F.slice(names, -n, n), ".")) for n in labels]
     path = F.regexp_extract(url, r"://[^/?#]*(/[^?#]*/)", 1)
     steps = F.filter(F.split(path, "/"), lambda part: part != "")
-    folders = F.transform(
-        F.when(F.size(steps) > 0, F.sequence(F.lit(1), F.size(steps))).otherwise(F.array().cast("array<int>")),
-        lambda k: F.concat(host, F.lit("/"), F.array_join(F.slice(steps, 1, k), "/"), F.lit("/")),
+    inside = [F.when(F.size(steps) >= n, F.concat(host, F.lit("/"), F.array_join(F.slice(steps, 1, n), "/"), F.lit("/"))) for n in folders]
+    return F.when(host.isNotNull(), F.array_compact(F.array(*domains, *inside).cast("array<string>")))
+
+
+def pattern_sizes(periods: DataFrame) -> tuple[list[int], list[int]]:
+    """Numbers of labels of the listed domains, and of folders of the listed paths: a few small numbers."""
+    host, path = F.split_part("pattern", F.lit("/"), F.lit(1)), F.regexp_extract("pattern", "/.*", 0)
+    sizes = periods.select(
+        F.when(path == "", F.size(F.split(host, r"\."))).alias("labels"),
+        F.when(path != "", F.size(F.split(path, "/")) - 2).alias("folders"),
     )
-    return F.when(host.isNotNull(), F.array_distinct(F.concat(domains, folders)))
+    found = sizes.agg(*(F.sort_array(F.collect_set(name)).alias(name) for name in sizes.columns)).first()
+    return found["labels"], [n for n in found["folders"] if n > 0]
 
 
 def listed_periods(entries: DataFrame) -> DataFrame:
@@ -59,8 +70,8 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     at most one row for each pattern that covers it.
     """
     captures = captures.select("page_id", "url", "fetched_at").distinct()
-    asked = captures.select("*", F.explode_outer(url_patterns(F.col("url"))).alias("asked"))
     periods = listed_periods(entries)
+    asked = captures.select("*", F.explode_outer(url_patterns(F.col("url"), *pattern_sizes(periods))).alias("asked"))
     in_force = (
         (F.col("asked") == F.col("pattern"))
         & (F.col("fetched_at") >= F.col("since"))

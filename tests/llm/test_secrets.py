@@ -24,6 +24,7 @@ def test_known_formats_equal_python(spark):
         11: f"{KEY} {KEY[:19]} AKIA{KEY} secret secret: abcdef",
         12: f"{'0f' * 12}g{'0f' * 11} token='{'0f' * 20}'",
         13: "password=password=secretsecret",
+        14: " ".join(f"{k:024x} token={k:06d}" for k in range(20_000)),
     }
     for row in secrets.find_secrets(documents(spark, texts)).collect():
         assert {k: [(s["start"], s["end"]) for s in row[k]] for k in FORMS} == by_form(texts[row["doc_id"]])
@@ -39,3 +40,12 @@ def test_random_runs_are_found_among_written_ones(spark):
     assert sum(texts[k].split()[-1] in found[k] for k in range(0, 300, 10)) >= 27
     assert sum(bool(found[k]) for k in range(300) if k % 10) <= 3
     assert secrets.find_secrets(documents(spark, texts).limit(0)).collect() == []
+
+
+def test_random_runs_within_known_formats_are_not_repeated(spark):
+    rng = random.Random(8)
+    made_up = ["".join(rng.choices("ABCDEFGHJKLMNPQRSTUVWXYZabcdefghijkmnpqrstuvwxyz23456789", k=44)) for _ in range(60)]
+    texts = {1: " ".join(f"token={m}" if k % 3 == 0 else m for k, m in enumerate(made_up))}
+    row = secrets.find_secrets(documents(spark, texts)).first()
+    assert [texts[1][s["start"] : s["end"]] for s in row["random"]] == [m for k, m in enumerate(made_up) if k % 3]
+    assert len(row["assign"]) == 20

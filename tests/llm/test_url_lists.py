@@ -24,3 +24,12 @@ def test_captures_are_judged_by_the_list_of_their_day(spark):
     found = url_lists.judge_captures(frame, listed).collect()
     assert sorted((r["page_id"], r["kept"]) for r in found) == sorted({(c[0], c[3]) for c in captures})
     assert url_lists.judge_captures(frame, listed.limit(0)).where("not kept").collect() == []
+
+
+def test_a_very_long_url_is_judged_like_others(spark):
+    # Hosts and list entries are made up for the test.
+    listed = [("long.example/x/x/", "block", day(1)), ("a.a", "block", day(1))]
+    urls = ["http://long.example/" + "x/" * 500_000, "http://" + "a." * 100_000 + "a/", "http://long.example/x/", "http://long.example//x//x/y"]
+    frame = spark.createDataFrame([(k, url, day(2)) for k, url in enumerate(urls)], "page_id long, url string, fetched_at timestamp")
+    found = url_lists.judge_captures(frame, spark.createDataFrame(listed, "pattern string, action string, listed_at timestamp"))
+    assert sorted((r["page_id"], r["kept"]) for r in found.collect()) == [(0, False), (1, False), (2, True), (3, False)]
