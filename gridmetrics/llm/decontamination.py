@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import numpy as np
 import pandas as pd
@@ -21,13 +21,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridmetrics.llm.fingerprints import COUNTER_LIMIT, pack_bits, spread_bits
-from gridmetrics.llm.tables import read_texts
+from gridmetrics.llm.tables import read_texts, stored
 from gridmetrics.llm.words import Words, normalise, portions, sequence_hashes
 
 SHINGLE_WORDS, SIMILARITY, RADIUS = 5, 0.8, 7
 #: Thai, Lao, Burmese, Khmer, Japanese and Chinese characters.
 UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
 BLOCKS, BLOCK_BITS = 4, 16
+#: Characters of benchmark items that a task holds at a time; a longer benchmark takes several passes over the documents.
+HELD_CHARACTERS = 20_000_000
 
 
 def bit_sums(words: np.ndarray) -> np.ndarray:
@@ -118,7 +120,7 @@ class Benchmark:
 
     def __init__(self, texts: list[str], radius: int = RADIUS) -> None:
         words = Words(texts)
-        self.words = np.split(words.hashes, words.bounds[1:-1])
+        self.words = [words.hashes[start:end] for start, end in pairwise(words.bounds)]
         self.shingles = [shingles(words) for words in self.words]
         by_length: dict[int, list[tuple[int, np.ndarray]]] = {}
         for k, words in enumerate(self.words):
@@ -159,8 +161,10 @@ class Benchmark:
 def benchmark_passages(benchmark: DataFrame, text_column: str = "text"):
     """Struct column (items, similarity): ids of the items that a text contains, and the highest similarity.
 
-    `benchmark` (item_id, text) is a list of test items and goes to every task.
-    Items without id or text are left out; a null or blank text contains nothing.
+    `benchmark` (item_id, text) is a list of test items that goes to every task
+    as a whole, so its size must be known; `with_passages` sees to that. Items
+    without id or text are left out; a null or blank text contains nothing, and
+    an empty benchmark is found nowhere.
     """
     rows = benchmark.where("item_id is not null and text is not null").select("item_id", "text").collect()
     ids, items = [row["item_id"] for row in rows], [row["text"] for row in rows]
@@ -180,17 +184,35 @@ def benchmark_passages(benchmark: DataFrame, text_column: str = "text"):
     return search(F.col(text_column))
 
 
+def with_passages(documents: DataFrame, benchmark: DataFrame, out: str, *, held_characters: int = HELD_CHARACTERS) -> DataFrame:
+    """The documents with the benchmark items that each contains, as `benchmark_passages` gives them, in the new column `out`.
+
+    A benchmark of more than `held_characters` is dealt into parts by hash. Each
+    part takes a pass over the documents, whose result is written before the next one.
+    """
+    items = benchmark.where("item_id is not null and text is not null").select("item_id", "text").distinct()
+    parts = (items.agg(F.sum(F.length("text").cast("long"))).first()[0] or 0) // held_characters + 1
+    if parts == 1:
+        return documents.withColumn(out, benchmark_passages(items))
+    found, more = F.col(out), F.col(f"{out}_more")
+    both = F.struct(
+        F.array_sort(F.array_union(found["items"], more["items"])).alias("items"), F.greatest(found["similarity"], more["similarity"]).alias("similarity")
+    )
+    for part in range(parts):
+        own = benchmark_passages(items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part))
+        searched = documents.withColumn(f"{out}_more" if part else out, own)
+        documents = stored(searched.withColumn(out, both).drop(f"{out}_more") if part else searched, "benchmark-passages")
+    return documents
+
+
 def drop_contaminated(spark: SparkSession, documents: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that contain no benchmark item."""
-    found = benchmark_passages(read_texts(spark, sf_dir, "benchmark"))
-    return documents.where(F.size(found["items"]) == 0)
+    found = with_passages(documents, read_texts(spark, sf_dir, "benchmark"), "_passages")
+    return found.where(F.size("_passages.items") == 0).select(*documents.columns)
 
 
 def run_decontamination(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark items in every document, and whether it is kept."""
-    found = benchmark_passages(read_texts(spark, folder, "benchmark"))
-    return (
-        read_texts(spark, folder)
-        .select("doc_id", found.alias("found"))
-        .select("doc_id", "found.*", (F.size("found.items") == 0).alias("kept"))
-    )
+    documents = read_texts(spark, folder).select("doc_id", "text")
+    found = with_passages(documents, read_texts(spark, folder, "benchmark"), "found")
+    return found.select("doc_id", "found.*", (F.size("found.items") == 0).alias("kept"))

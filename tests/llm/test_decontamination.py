@@ -1,3 +1,6 @@
+import random
+from collections import Counter
+
 from gridmetrics.llm import decontamination
 from tests.llm.rows import ODD, documents, words
 
@@ -20,3 +23,44 @@ def test_exact_copies_of_short_items_are_found():
     index = decontamination.Benchmark(["Boil the kettle", "三角形の内角の和は何度ですか", " ", words(30, 1)])
     texts = ["First boil\nthe kettle, then wait", "boil the kettles", "問題:三角形の内角の和は何度ですか。答え", None, "", words(30, 1)]
     assert [sorted(own) for own in index.search(texts)] == [[0], [], [1], [], [], [3]]
+
+
+def test_a_long_benchmark_is_searched_in_parts(spark):
+    items = {k: words(40, 300 + k) for k in range(9)}
+    texts = ODD | {100 + k: f"{words(30, k)} {items[k]} {items[(k + 4) % 9]}" for k in range(9)}
+    benchmark = spark.createDataFrame([*items.items(), *items.items(), (None, "a b c d e f")], "item_id long, text string")
+    asked = documents(spark, texts)
+    whole, parts = (
+        {r["doc_id"]: r["hit"] for r in decontamination.with_passages(asked, benchmark, "hit", held_characters=most).collect()} for most in (10**6, 600)
+    )
+    assert whole == parts
+    assert {k: hit["items"] for k, hit in parts.items()} == dict.fromkeys(ODD, []) | {100 + k: sorted((k, (k + 4) % 9)) for k in range(9)}
+    assert decontamination.with_passages(asked, benchmark.limit(0), "hit").where("size(hit.items) > 0").isEmpty()
+    assert decontamination.with_passages(asked.limit(0), benchmark, "hit").isEmpty()
+
+
+def test_equals_a_window_slid_over_every_word():
+    """Items with a few changed words, among texts of other words; all are made up."""
+    rng = random.Random(4)
+    items = [words(rng.randrange(20, 120), 900 + k) for k in range(80)]
+    texts = []
+    for k, item in enumerate(items):
+        copy = item.split()
+        for _ in range(k % 4):
+            copy[rng.randrange(len(copy))] = "other"
+        texts.append(f"{words(rng.randrange(60), k)} {' '.join(copy)} {words(rng.randrange(60), k + 50)}")
+    found = decontamination.Benchmark(items).search(texts)
+    expected = set()
+    for t, text in enumerate(texts):
+        for i, item in enumerate(items):
+            own, size = text.split(), len(item.split())
+            wanted = grams(item.split())
+            if any((grams(own[at : at + size]) & wanted).total() >= 0.8 * (grams(own[at : at + size]) | wanted).total() for at in range(len(own) - size + 1)):
+                expected.add((t, i))
+    got = {(t, i) for t, own in enumerate(found) for i in own}
+    assert len(expected) >= 20
+    assert got <= expected and len(got) >= 0.9 * len(expected)
+
+
+def grams(own):
+    return Counter(zip(*(own[k:] for k in range(5))))
