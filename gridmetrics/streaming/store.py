@@ -33,18 +33,23 @@ def append_new_events(
 
     Results are recomputed for every touched partition, including those whose
     events were all repeats, which changes nothing; so the touched values come
-    from the batch itself and nothing has to be materialised in between.
+    from the batch itself and nothing has to be materialised in between. Rows
+    of a partition are brought together before writing, so the number of files
+    follows the partitions touched, not their product with the tasks.
     """
     spark = batch.sparkSession
     touched_values = [r[0] for r in batch.select(partition_col).distinct().collect()]
     if not touched_values:
         return []
-    fresh = batch.distinct()
+    fresh = batch
     if path_exists(spark, store):
-        stored = spark.read.schema(fresh.schema).parquet(store).select(partition_col, key)
+        stored = spark.read.schema(batch.schema).parquet(store).select(partition_col, key)
         stored = stored.where(F.col(partition_col).isin([F.lit(v) for v in touched_values]))
-        fresh = fresh.join(stored, [partition_col, key], "left_anti")
-    fresh.write.mode("append").partitionBy(partition_col, *sub_partitions).parquet(store)
+        fresh = fresh.join(stored, [partition_col, key], "left_anti").select(*batch.columns)
+    # A batch of few partitions is cut by key, so that all tasks take part in writing it.
+    cuts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")) // len(touched_values))
+    together = fresh.distinct().repartition(partition_col, *sub_partitions, F.pmod(F.xxhash64(key), F.lit(cuts)))
+    together.write.mode("append").partitionBy(partition_col, *sub_partitions).parquet(store)
     return touched_values
 
 
