@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridmetrics.llm.tables import read_texts
+from gridmetrics.llm.words import portions
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
 #: How a text is split before merging; \p{White_Space} is what the vocabulary's own library takes for white space.
@@ -31,7 +32,7 @@ SPLIT = (
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
 #: Encoded pieces kept in memory (twice as many at most), and the length up to which they are kept.
-CACHED_PIECES, CACHED_BYTES = 300_000, 64
+CACHED_PIECES, CACHED_BYTES = 100_000, 64
 GROUP_BITS = 8
 GROUP_MASK = (1 << GROUP_BITS) - 1
 
@@ -135,6 +136,12 @@ def vocabulary_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
 
 
+def encoded_portions(codec: Codec, texts: pd.Series) -> Iterator[pd.Series]:
+    """Ids of the texts, a portion at a time: they take more memory than the texts, and what is passed on can be freed."""
+    for part in portions([len(text or "") for text in texts]):
+        yield texts.iloc[part].map(lambda text: np.frombuffer(codec.encode(text), dtype="<i4"))
+
+
 def token_ids(ranks: dict[bytes, int], text_column: str = "text"):
     """Ids of whole texts as array<int>; a null or empty text has none."""
 
@@ -142,7 +149,7 @@ def token_ids(ranks: dict[bytes, int], text_column: str = "text"):
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         codec = Codec(ranks)
         for texts in batches:
-            yield texts.map(lambda text: np.frombuffer(codec.encode(text), dtype="<i4"))
+            yield from encoded_portions(codec, texts)
 
     return encode(F.col(text_column))
 

@@ -1,5 +1,6 @@
 import os
 
+import pandas as pd
 import pytest
 import tiktoken
 from hypothesis import given, settings
@@ -42,3 +43,11 @@ def test_odd_rows_round_trip_on_spark(spark):
     back = {row["doc_id"]: row["text"] for row in ids.select("doc_id", byte_pairs.decoded_text(ranks).alias("text")).collect()}
     assert back == {key: text or "" for key, text in ODD.items()}
     assert byte_pairs.encode_corpus(spark, documents(spark, ODD).limit(0), "").collect() == []
+
+
+def test_ids_of_a_large_batch_leave_in_portions(codecs):
+    codec, _ = codecs
+    texts = pd.Series(["one two " * 40_000, None, "", "three " * 60_000, "four"])
+    found = [*byte_pairs.encoded_portions(codec, texts)]
+    assert [len(part) for part in found] == [3, 2]
+    assert [ids.tolist() for part in found for ids in part] == [ids_of(codec, text) for text in texts]
