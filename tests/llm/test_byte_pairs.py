@@ -1,5 +1,6 @@
 import os
 
+import numpy as np
 import pandas as pd
 import pytest
 import tiktoken
@@ -7,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from gridmetrics.llm import byte_pairs
-from tests.llm.rows import ODD, documents
+from tests.llm.rows import ODD, documents, words
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -51,3 +52,16 @@ def test_ids_of_a_large_batch_leave_in_portions(codecs):
     found = [*byte_pairs.encoded_portions(codec, texts)]
     assert [len(part) for part in found] == [3, 2]
     assert [ids.tolist() for part in found for ids in part] == [ids_of(codec, text) for text in texts]
+
+
+def test_new_words_are_merged_together(codecs, monkeypatch):
+    """Not one by one, which takes most of the time; also when earlier words have to make room."""
+    codec, public = codecs
+    monkeypatch.setattr(byte_pairs, "CACHED_PIECES", 50)
+    alone, merge = [], byte_pairs.merge
+    monkeypatch.setattr(byte_pairs, "merge", lambda piece, ranks: alone.append(piece) or merge(piece, ranks))
+    texts = [words(200, seed) for seed in range(30)] + [None, "", "é𝄞" * 9, "x" * 500]
+    for _ in range(3):
+        found = [np.frombuffer(ids, "<u4").tolist() for ids in codec.encode_all(texts)]
+        assert found == [public.encode_ordinary(text or "") for text in texts]
+    assert {*alone} == {b"x" * 500}
